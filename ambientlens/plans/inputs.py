@@ -92,3 +92,15 @@ def top_visit_providers(current: DataFrame, cfg: ReportConfig, n: int = 10) -> D
         .limit(n)
         .select(F.col("visit_provider_id").alias("provider_id"))
     )
+
+
+def as_job(fn):
+    """Wrap ``fn(inputs)`` as a job of ``(spark, location, cfg=None)`` that reads the tables itself."""
+
+    def job(spark: SparkSession, location: str, cfg: ReportConfig | None = None) -> DataFrame:
+        return fn(ReportInputs.load(spark, location, cfg))
+
+    job.__name__ = f"{fn.__name__}_job"
+    job.__qualname__ = job.__name__
+    job.__doc__ = fn.__doc__
+    return job
