@@ -1,0 +1,102 @@
+"""A Parquet table kept current by key, with a log of committed batches.
+
+Rows live under ``<path>/data`` partitioned by a hash bucket of the key.  An
+upsert reads only the buckets its keys fall in, merges old and new rows by
+key, and replaces those buckets with dynamic partition overwrite; every other
+bucket is untouched.  Merging keeps, per key, the row with the greatest
+``order`` column (an older version arriving late never wins), or simply the
+new row when no order is given.  The merge is idempotent, so a batch applied
+twice - after a restart, or by a streaming retry - changes nothing.
+
+Committed batch ids are recorded under ``<path>/_batches`` after the data is
+written, so a job that stops between batches resumes after its last commit.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..operators.cohort import latest_versions
+
+BUCKET = "_bucket"
+SEQ = "_seq"
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 16, order: str | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+        self.order = order
+
+    @property
+    def data_path(self) -> str:
+        return f"{self.path}/data"
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.path}/_batches"
+
+    def _bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int"))
+
+    def exists(self) -> bool:
+        return _path_exists(self.spark, self.data_path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.data_path).drop(BUCKET, SEQ)
+
+    def upsert(self, updates: DataFrame, seq: int = 0) -> None:
+        """Merge ``updates`` into the table, one row per key.
+
+        With an ``order`` column the greatest order wins; otherwise the rows
+        of the batch with the greater ``seq`` win (a stream passes its batch id).
+        """
+        order = self.order or SEQ
+        new = updates.where(F.col(self.key).isNotNull())
+        if self.order is None:
+            new = new.withColumn(SEQ, F.lit(int(seq)).cast("bigint"))
+        columns = new.columns
+        new = self._bucket(new)
+        if self.exists():
+            touched = new.select(BUCKET).distinct()
+            old = self.spark.read.parquet(self.data_path).join(F.broadcast(touched), BUCKET, "left_semi")
+            combined = old.select(*columns, BUCKET).unionByName(new.select(*columns, BUCKET))
+        else:
+            combined = new.select(*columns, BUCKET)
+        merged = latest_versions(combined, self.key, order)
+        # The touched buckets are read and replaced by the same job, so the
+        # merged rows are first written to the shared checkpoint folder.
+        merged = merged.checkpoint(eager=True)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.data_path)
+        )
+
+    def committed(self) -> set[str]:
+        """Batch ids already merged."""
+        if not _path_exists(self.spark, self.log_path):
+            return set()
+        rows = self.spark.read.schema(T.StructType([T.StructField("batch", T.StringType())])).json(self.log_path)
+        return {r["batch"] for r in rows.collect()}
+
+    def mark_committed(self, batch_id: str) -> None:
+        self.spark.createDataFrame([(str(batch_id),)], "batch string").coalesce(1).write.mode("append").json(
+            self.log_path
+        )
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    if "://" not in path or path.startswith("file:"):
+        return os.path.exists(path.removeprefix("file:"))
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
