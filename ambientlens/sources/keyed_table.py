@@ -27,12 +27,23 @@ SEQ = "_seq"
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 16, order: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        buckets: int = 16,
+        order: str | None = None,
+        bucket_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.buckets = buckets
         self.order = order
+        # Rows are bucketed by ``bucket_by`` (default the key); bucketing a
+        # child table by its parent key keeps all rows of a parent together.
+        self.bucket_by = bucket_by or key
 
     @property
     def data_path(self) -> str:
@@ -43,7 +54,7 @@ class KeyedTable:
         return f"{self.path}/_batches"
 
     def _bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int"))
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(self.bucket_by)), F.lit(self.buckets)).cast("int"))
 
     def exists(self) -> bool:
         return _path_exists(self.spark, self.data_path)
@@ -51,8 +62,8 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.data_path).drop(BUCKET, SEQ)
 
-    def upsert(self, updates: DataFrame, seq: int = 0) -> None:
-        """Merge ``updates`` into the table, one row per key.
+    def upsert(self, updates: DataFrame, seq: int = 0) -> DataFrame:
+        """Merge ``updates`` into the table, one row per key; returns the touched bucket ids.
 
         With an ``order`` column the greatest order wins; otherwise the rows
         of the batch with the greater ``seq`` win (a stream passes its batch id).
@@ -61,15 +72,26 @@ class KeyedTable:
         new = updates.where(F.col(self.key).isNotNull())
         if self.order is None:
             new = new.withColumn(SEQ, F.lit(int(seq)).cast("bigint"))
-        columns = new.columns
-        new = self._bucket(new)
+        return self.merge(new, lambda df: latest_versions(df, self.key, order))
+
+    def merge(self, updates: DataFrame, combine) -> DataFrame:
+        """Replace the buckets touched by ``updates`` with ``combine(old rows + updates)``.
+
+        ``combine`` must return one row per key and be idempotent (applying it
+        to its own output with the same updates gives the same rows).
+        Returns the touched bucket ids as a small frame.
+        """
+        columns = updates.columns
+        new = self._bucket(updates)
+        touched = new.select(BUCKET).distinct().checkpoint(eager=True)
         if self.exists():
-            touched = new.select(BUCKET).distinct()
-            old = self.spark.read.parquet(self.data_path).join(F.broadcast(touched), BUCKET, "left_semi")
+            old = self.read_buckets(touched)
             combined = old.select(*columns, BUCKET).unionByName(new.select(*columns, BUCKET))
         else:
             combined = new.select(*columns, BUCKET)
-        merged = latest_versions(combined, self.key, order)
+        merged = combine(combined)
+        if BUCKET not in merged.columns:
+            merged = self._bucket(merged)
         # The touched buckets are read and replaced by the same job, so the
         # merged rows are first written to the shared checkpoint folder.
         merged = merged.checkpoint(eager=True)
@@ -79,6 +101,11 @@ class KeyedTable:
             .partitionBy(BUCKET)
             .parquet(self.data_path)
         )
+        return touched
+
+    def read_buckets(self, touched: DataFrame) -> DataFrame:
+        """Stored rows of the listed buckets (at most ``buckets`` ids, so broadcast)."""
+        return self.spark.read.parquet(self.data_path).join(F.broadcast(touched), BUCKET, "left_semi")
 
     def committed(self) -> set[str]:
         """Batch ids already merged."""
