@@ -119,6 +119,5 @@ class ReportConfig:
 
 
 def resolve(cfg: ReportConfig | None, run_date=None) -> ReportConfig:
-    """Return a resolved config, resolving the default one when ``cfg`` is None."""
-    cfg = cfg or ReportConfig()
-    return cfg if cfg.is_resolved and run_date is None else cfg.resolved(run_date)
+    """A validated config with its run date bound (the default config when ``cfg`` is None)."""
+    return (cfg or ReportConfig()).resolved(run_date)

@@ -18,7 +18,7 @@ from .inputs import ReportInputs, as_job
 
 
 def _flagged(inputs: ReportInputs) -> DataFrame:
-    return inputs.flagged_cohort()
+    return inputs.flagged_cohort(columns=("department_id",))
 
 
 def _share(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -80,7 +80,7 @@ def adoption_weekly_trend(inputs: ReportInputs) -> DataFrame:
 
 def signal_combination_counts(inputs: ReportInputs) -> DataFrame:
     """Cohort encounters per combination of the four signals, with their share of the cohort."""
-    flags = signals.encounter_signal_flags(inputs.cohort(), inputs.flags)
+    flags = signals.encounter_signal_flags(inputs.cohort(columns=()), inputs.flags)
     combos = flags.groupBy(*X.SIGNALS).agg(F.count(F.lit(1)).alias("encounters"))
     everyone = Window.partitionBy()
     return combos.select(
@@ -91,7 +91,7 @@ def signal_combination_counts(inputs: ReportInputs) -> DataFrame:
 def ambient_element_usage(inputs: ReportInputs) -> DataFrame:
     """Per structured data element on cohort encounters: rows, rows with a value, encounters with a value."""
     elements = inputs.t.data_elements.where(F.col("encounter_id").isNotNull())
-    elements = elements.join(inputs.cohort().select("encounter_id"), "encounter_id", "left_semi")
+    elements = elements.join(inputs.cohort(columns=()).select("encounter_id"), "encounter_id", "left_semi")
     has_value = signals.non_empty("element_values")
     counts = elements.groupBy("element_id").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -190,7 +190,7 @@ LAG_BANDS = ("<0", "0-24", "25-72", "73-720", ">720")
 def evidence_arrival_lag(inputs: ReportInputs) -> DataFrame:
     """Per signal and lag band: firing evidence rows and encounters, by hours after check-in."""
     t, cfg = inputs.t, inputs.cfg
-    population = inputs.cohort().where(F.col("checkin_time").isNotNull()).select("encounter_id", "checkin_time")
+    population = inputs.cohort(columns=("checkin_time",)).where(F.col("checkin_time").isNotNull()).select("encounter_id", "checkin_time")
     notes = t.notes.where(F.col("encounter_id").isNotNull())
     parts = [
         signals.firing_elements(t.data_elements, cfg).select("encounter_id", F.lit("SDE").alias("signal"),

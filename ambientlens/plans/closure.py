@@ -22,7 +22,7 @@ from .inputs import ReportInputs, as_job
 
 def audit_hours(inputs: ReportInputs) -> DataFrame:
     """Strict-cohort encounters with ``ambient_flag`` and ``closure_hours``."""
-    df = inputs.flagged_cohort(strict=True)
+    df = inputs.flagged_cohort(strict=True, columns=("department_id", "checkin_time", "effective_time", "close_time"))
     start = F.col(inputs.cfg.start_time_column)
     return df.withColumn("closure_hours", X.closure_hours(start, "close_time"))
 
@@ -101,7 +101,7 @@ def provider_closure_comparison(inputs: ReportInputs) -> DataFrame:
 def open_encounter_aging(inputs: ReportInputs, as_of: dt.date | None = None) -> DataFrame:
     """Open cohort encounters per visit provider and age band as of a date (default the run date)."""
     as_of = as_of or inputs.cfg.end_date
-    df = inputs.cohort().where((F.col("contact_date") <= F.lit(as_of)) & F.col("close_time").isNull())
+    df = inputs.cohort(columns=("close_time",)).where((F.col("contact_date") <= F.lit(as_of)) & F.col("close_time").isNull())
     age = F.datediff(F.lit(as_of), F.col("contact_date"))
     banded = df.select(
         F.col("visit_provider_id").alias("provider_id"),
@@ -115,7 +115,7 @@ def open_encounter_aging(inputs: ReportInputs, as_of: dt.date | None = None) ->
 
 def late_notes_after_close(inputs: ReportInputs) -> DataFrame:
     """Per author and month: notes on closed cohort encounters, those written after the close, and the worst lag."""
-    closed = inputs.cohort().where(F.col("close_time").isNotNull()).select(
+    closed = inputs.cohort(columns=("close_time",)).where(F.col("close_time").isNotNull()).select(
         "encounter_id", "close_time", X.month_start("contact_date").alias("month")
     )
     notes = inputs.t.notes.where(F.col("encounter_id").isNotNull()).select(
@@ -132,7 +132,7 @@ def late_notes_after_close(inputs: ReportInputs) -> DataFrame:
 
 def author_not_visit_provider(inputs: ReportInputs) -> DataFrame:
     """Credited authors who resolve to a provider other than the encounter's visit provider."""
-    population = inputs.cohort(strict=True).select("encounter_id", "visit_provider_id")
+    population = inputs.cohort(strict=True, columns=()).select("encounter_id", "visit_provider_id")
     rows = resolve_credited_provider(credited_authors(population, inputs.credit), inputs.t.providers)
     differs = F.col("visit_provider_id").isNull() | (F.col("provider_id") != F.col("visit_provider_id"))
     return rows.where((F.col("ambient_flag") == 1) & F.col("author_matched") & differs).select(

@@ -20,6 +20,18 @@ from ..operators.attribution import note_credit
 from ..sources.tables import Tables
 
 
+# Encounter columns every cohort needs: key, window, type, status, provider
+# filter and the version order.
+COHORT_COLUMNS = (
+    "encounter_id",
+    "contact_date",
+    "encounter_type_code",
+    "appt_status_code",
+    "visit_provider_id",
+    "extract_time",
+)
+
+
 class ReportInputs:
     def __init__(self, tables: Tables, cfg: ReportConfig | None = None, provider_frame: DataFrame | None = None):
         self.cfg = resolve(cfg)
@@ -27,6 +39,7 @@ class ReportInputs:
         # Optional bounded frame of visit provider ids (column provider_id)
         # that restricts the cohort, e.g. the top providers by volume.
         self.provider_frame = provider_frame
+        self._current: dict = {}
 
     @classmethod
     def load(cls, spark: SparkSession, location: str, cfg: ReportConfig | None = None) -> "ReportInputs":
@@ -37,12 +50,25 @@ class ReportInputs:
     def spark(self) -> SparkSession:
         return self.t.spark
 
-    @cached_property
+    @property
     def current(self) -> DataFrame:
-        return cohort_ops.current_encounters(self.t.encounters)
+        """Current state of every encounter, all columns."""
+        return self.current_of(None)
+
+    def current_of(self, columns=None) -> DataFrame:
+        """Current encounters with only the cohort columns and ``columns``.
 
-    def cohort(self, all_types: bool = False, strict: bool = False) -> DataFrame:
-        df = cohort_ops.cohort(self.current, self.cfg, all_types=all_types, strict=strict)
+        The latest version is picked after the projection, so the scan reads
+        only these columns (Catalyst cannot prune inside the aggregated row).
+        """
+        wanted = None if columns is None else tuple(dict.fromkeys((*COHORT_COLUMNS, *columns)))
+        if wanted not in self._current:
+            enc = self.t.encounters
+            self._current[wanted] = cohort_ops.current_encounters(enc if wanted is None else enc.select(*wanted))
+        return self._current[wanted]
+
+    def cohort(self, all_types: bool = False, strict: bool = False, columns=None) -> DataFrame:
+        df = cohort_ops.cohort(self.current_of(columns), self.cfg, all_types=all_types, strict=strict)
         if self.provider_frame is not None:
             allowed = F.broadcast(self.provider_frame.select(F.col("provider_id").alias("visit_provider_id")))
             df = df.join(allowed, "visit_provider_id", "left_semi")
@@ -64,9 +90,9 @@ class ReportInputs:
     def initial_denials(self) -> DataFrame:
         return billing.initial_denials(self.t.accounts, self.t.invoices, self.t.denials)
 
-    def flagged_cohort(self, all_types: bool = False, strict: bool = False) -> DataFrame:
+    def flagged_cohort(self, all_types: bool = False, strict: bool = False, columns=None) -> DataFrame:
         """Cohort encounters with the four signal flags and ``ambient_flag``."""
-        return signals.with_signal_flags(self.cohort(all_types=all_types, strict=strict), self.flags)
+        return signals.with_signal_flags(self.cohort(all_types=all_types, strict=strict, columns=columns), self.flags)
 
     def for_providers(self, provider_ids=None, top_n: int = 10) -> "ReportInputs":
         """The same inputs with the cohort restricted to a list of visit providers.
@@ -78,7 +104,7 @@ class ReportInputs:
         if provider_ids is not None:
             ids = tuple(str(p) for p in provider_ids)
             return ReportInputs(self.t, replace(self.cfg, provider_ids=ids))
-        return ReportInputs(self.t, self.cfg, top_visit_providers(self.current, self.cfg, top_n))
+        return ReportInputs(self.t, self.cfg, top_visit_providers(self.current_of(()), self.cfg, top_n))
 
 
 def top_visit_providers(current: DataFrame, cfg: ReportConfig, n: int = 10) -> DataFrame:

@@ -145,7 +145,7 @@ def cpt_code_hygiene(inputs: ReportInputs) -> DataFrame:
     Forms: null; empty (blank); padded (blanks around digits); leading_zero;
     decimal (digits, a dot, digits); alphanumeric (holds a letter); digits; other.
     """
-    counts = inputs.current.groupBy(F.col("los_cpt_code").alias("cpt_code")).agg(
+    counts = inputs.current_of(("los_cpt_code",)).groupBy(F.col("los_cpt_code").alias("cpt_code")).agg(
         F.count(F.lit(1)).alias("encounters")
     )
     return counts.select("cpt_code", cpt_form("cpt_code").alias("form"), "encounters")
@@ -153,7 +153,7 @@ def cpt_code_hygiene(inputs: ReportInputs) -> DataFrame:
 
 def provider_identifier_gaps(inputs: ReportInputs) -> DataFrame:
     """Providers used on current encounters or appointments that lack a name, NPI, external id or login."""
-    enc = inputs.current.where(F.col("visit_provider_id").isNotNull()).groupBy(
+    enc = inputs.current_of(()).where(F.col("visit_provider_id").isNotNull()).groupBy(
         F.col("visit_provider_id").alias("provider_id")
     ).agg(F.count(F.lit(1)).alias("encounters"))
     appts = inputs.t.appointments.where(F.col("provider_id").isNotNull()).groupBy("provider_id").agg(

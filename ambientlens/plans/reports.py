@@ -55,6 +55,12 @@ FINANCIAL_KEYS = [
 ]
 FINANCIAL_MEASURES = ["mapped_wrvu", "transaction_wrvu", "service_level", "initial_denial_flag"]
 
+# Encounter columns read by the audit and closure reports, and by the financials.
+AUDIT_ENCOUNTER_COLUMNS = ("visit_type_id", "department_id", "checkin_time", "effective_time", "close_time")
+FINANCIAL_ENCOUNTER_COLUMNS = (
+    "visit_type_id", "department_id", "los_cpt_code", "los_procedure_id", "calculated_levels",
+)
+
 
 # --------------------------------------------------------------------------
 # Adoption by encounter type
@@ -75,7 +81,7 @@ def adoption_counts(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def adoption_by_encounter_type(inputs: ReportInputs, all_types: bool = True) -> DataFrame:
     """Ambient share per encounter type; ``all_types=False`` keeps the configured types only."""
-    df = inputs.flagged_cohort(all_types=all_types).select("encounter_id", "encounter_type_code", "ambient_flag")
+    df = inputs.flagged_cohort(all_types=all_types, columns=()).select("encounter_id", "encounter_type_code", "ambient_flag")
     counts = adoption_counts(df, ["encounter_type_code"])
     named = enrich.with_encounter_type_name(counts, inputs.t.codes)
     return named.select(*ADOPTION_COLUMNS).orderBy(
@@ -102,7 +108,7 @@ def adoption_by_type_for_providers_job(
 def encounter_detection_audit(inputs: ReportInputs) -> DataFrame:
     """One row per strict-cohort encounter with hours to close and the signals that fired."""
     t = inputs.t
-    df = inputs.flagged_cohort(strict=True)
+    df = inputs.flagged_cohort(strict=True, columns=AUDIT_ENCOUNTER_COLUMNS)
     df = enrich.with_encounter_type_name(df, t.codes)
     df = enrich.with_visit_type_name(df, t.codes)
     df = enrich.with_visit_provider_name(df, t.providers)
@@ -153,7 +159,7 @@ def credited_rows(inputs: ReportInputs) -> DataFrame:
     Ambient encounters give one row per distinct author (and per provider of a
     shared login); others give one non-ambient row credited to the visit provider.
     """
-    rows = credited_authors(inputs.cohort(strict=True), inputs.credit)
+    rows = credited_authors(inputs.cohort(strict=True, columns=AUDIT_ENCOUNTER_COLUMNS), inputs.credit)
     return resolve_credited_provider(rows, inputs.t.providers)
 
 
@@ -227,7 +233,7 @@ def financial_rows(inputs: ReportInputs, include_cid: bool | None = None) -> Dat
     """
     t, cfg = inputs.t, inputs.cfg
     include_cid = cfg.include_cid if include_cid is None else include_cid
-    base = inputs.flagged_cohort().select(
+    base = inputs.flagged_cohort(columns=FINANCIAL_ENCOUNTER_COLUMNS).select(
         "encounter_id", "encounter_type_code", "visit_type_id", "department_id",
         "los_cpt_code", "los_procedure_id", "calculated_levels", "ambient_flag",
     )

@@ -21,7 +21,7 @@ from .reports import financial_rows
 def appointment_date_mismatch(inputs: ReportInputs) -> DataFrame:
     """Appointments of cohort encounters dated differently from the encounter."""
     cfg = inputs.cfg
-    enc = inputs.cohort().select("encounter_id", F.col("contact_date").alias("encounter_date"))
+    enc = inputs.cohort(columns=()).select("encounter_id", F.col("contact_date").alias("encounter_date"))
     appts = inputs.t.appointments.where(F.col("encounter_id").isNotNull()).select(
         "appointment_id", "encounter_id", F.col("contact_date").alias("appointment_date")
     )
@@ -61,7 +61,7 @@ def wrvu_by_provider_month(inputs: ReportInputs) -> DataFrame:
 
 def denial_rate_by_ambient(inputs: ReportInputs) -> DataFrame:
     """Initial-denial rate per encounter type and ambient label."""
-    df = inputs.flagged_cohort().join(inputs.initial_denials, "encounter_id", "left")
+    df = inputs.flagged_cohort(columns=()).join(inputs.initial_denials, "encounter_id", "left")
     out = df.groupBy("encounter_type_code", X.ambient_label("ambient_flag").alias("ambient_label")).agg(
         F.count(F.lit(1)).alias("encounters"),
         F.count("initial_denial_flag").alias("billed_encounters"),
@@ -72,7 +72,7 @@ def denial_rate_by_ambient(inputs: ReportInputs) -> DataFrame:
 
 def service_level_mix(inputs: ReportInputs) -> DataFrame:
     """Distribution of the highest calculated level of service, ambient versus not."""
-    df = inputs.flagged_cohort().select(
+    df = inputs.flagged_cohort(columns=("calculated_levels",)).select(
         X.ambient_label("ambient_flag").alias("ambient_label"),
         billing.highest_service_level().alias("service_level"),
     )
@@ -84,7 +84,7 @@ def service_level_mix(inputs: ReportInputs) -> DataFrame:
 def cohort_wrvu(inputs: ReportInputs) -> DataFrame:
     """Cohort encounters with their mapped and billed work RVUs (0 when absent)."""
     rvus = inputs.transaction_rvus.select("encounter_id", "work_rvu_total")
-    return inputs.cohort().select("encounter_id", "los_cpt_code").join(rvus, "encounter_id", "left").select(
+    return inputs.cohort(columns=("los_cpt_code",)).select("encounter_id", "los_cpt_code").join(rvus, "encounter_id", "left").select(
         "encounter_id",
         F.col("los_cpt_code").alias("cpt_code"),
         X.mapped_wrvu("los_cpt_code", inputs.cfg.wrvu_by_code).alias("mapped_wrvu"),
@@ -100,7 +100,7 @@ def mapped_vs_billed_wrvu_gap(inputs: ReportInputs) -> DataFrame:
 
 def unmapped_cpt_codes(inputs: ReportInputs) -> DataFrame:
     """Raw level-of-service codes on cohort encounters that map to no work RVU."""
-    df = inputs.cohort().select(
+    df = inputs.cohort(columns=("los_cpt_code",)).select(
         F.col("los_cpt_code").alias("cpt_code"),
         X.mapped_wrvu("los_cpt_code", inputs.cfg.wrvu_by_code).alias("_mapped"),
     )
@@ -123,7 +123,7 @@ def charge_posting_lag(inputs: ReportInputs) -> DataFrame:
     daily = lines.groupBy("encounter_id", "tx_type", "post_date").agg(
         F.count(F.lit(1)).alias("_lines"), F.sum("amount").alias("_amount")
     )
-    enc = inputs.current.select("encounter_id", "contact_date")
+    enc = inputs.current_of(()).select("encounter_id", "contact_date")
     lag = F.datediff("post_date", "contact_date")
     banded = daily.join(enc, "encounter_id", "inner").withColumn(
         "lag_band", X.band(lag, [("<0", lag < 0), ("0-3", lag <= 3), ("4-30", lag <= 30), ("31-90", lag <= 90)], ">90")
