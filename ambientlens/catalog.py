@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from .plans import adoption, closure, components, ingest, quality, reports, revenue
+from .plans import adoption, closure, components, ingest, models, quality, reports, revenue
 from .streaming import jobs as streaming
 
-_MODULES = (reports, components, adoption, closure, revenue, quality)
+_MODULES = (reports, components, adoption, closure, revenue, quality, models)
 _DIRECT = {
     "ingest_encounter_extracts": ingest.ingest_encounter_extracts,
     "upsert_current_encounters": ingest.upsert_current_encounters,
