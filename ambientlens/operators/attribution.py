@@ -128,14 +128,14 @@ def resolve_credited_provider(df: DataFrame, providers: DataFrame) -> DataFrame:
     credits each of its providers).  The id falls back to the visit provider's
     id and the name, separately, to the visit provider's name.
     """
-    by_login = F.broadcast(
+    by_login = (
         providers.where(F.col("user_id").isNotNull()).select(
             F.col("user_id").alias("_login"),
             F.col("provider_id").alias("_author_provider_id"),
             F.col("provider_name").alias("_author_provider_name"),
         )
     )
-    visit = F.broadcast(
+    visit = (
         providers.select(
             F.col("provider_id").alias("_visit_provider"),
             F.col("provider_name").alias("_visit_provider_name"),

@@ -1,9 +1,12 @@
 """Descriptive lookups: code names, departments and providers.
 
-The reference tables (``providers``, ``departments``, ``codes``) have a fixed
-size that does not grow with the encounter volume, so they are broadcast to the
-fact side instead of shuffling the facts.  A key missing from a lookup gives
-NULL columns, never a lost row.
+The reference tables (``providers``, ``departments``, ``codes``) are small
+next to the facts, but nothing here forces a broadcast: Spark broadcasts a
+lookup only when its size estimate is under
+``spark.sql.autoBroadcastJoinThreshold`` (and AQE re-checks the measured size
+at run time), so a lookup that outgrows the limit is joined by shuffle instead
+of overloading every executor.  A key missing from a lookup gives NULL
+columns, never a lost row.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ def code_lookup(codes: DataFrame, code_set: str, key: str, name: str, key_type:
     Codes promise one row per (code_set, code); copies are collapsed so a
     repeated row cannot multiply the facts it is joined to.
     """
-    return F.broadcast(
+    return (
         codes.where(F.col("code_set") == code_set)
         .dropDuplicates(["code_set", "code"])
         .select(F.col("code").try_cast(key_type).alias(key), F.col("name").alias(name))
@@ -33,7 +36,7 @@ def code_lookup(codes: DataFrame, code_set: str, key: str, name: str, key_type:
 
 def place_type_lookup(codes: DataFrame, key: str = "pos_id", type_col: str = "pos_type_code") -> DataFrame:
     """Place-of-service id to its place type code."""
-    return F.broadcast(
+    return (
         codes.where(F.col("code_set") == PLACE_OF_SERVICE)
         .dropDuplicates(["code_set", "code"])
         .select(F.col("code").try_cast("bigint").alias(key), F.col("type_code").alias(type_col))
@@ -57,7 +60,7 @@ def with_procedure_name(df: DataFrame, codes: DataFrame, key: str = "los_procedu
 
 
 def department_lookup(departments: DataFrame) -> DataFrame:
-    return F.broadcast(
+    return (
         departments.select(
             F.col("department_id").alias("_department_id"),
             "department_name",
@@ -73,7 +76,7 @@ def with_department(df: DataFrame, departments: DataFrame, columns=("department_
 
 
 def with_visit_provider_name(df: DataFrame, providers: DataFrame, name: str = "provider_name") -> DataFrame:
-    lookup = F.broadcast(
+    lookup = (
         providers.select(F.col("provider_id").alias("_visit_provider"), F.col("provider_name").alias(name))
     )
     return df.join(lookup, df["visit_provider_id"] == lookup["_visit_provider"], "left").drop("_visit_provider")

@@ -40,7 +40,7 @@ def adoption_by_provider_month(inputs: ReportInputs) -> DataFrame:
         "ambient_flag",
     )
     out = _share(df, ["month", "provider_id"])
-    names = F.broadcast(inputs.t.providers.select(F.col("provider_id").alias("_pid"), "provider_name"))
+    names = inputs.t.providers.select(F.col("provider_id").alias("_pid"), "provider_name")
     out = out.join(names, out["provider_id"] == names["_pid"], "left")
     return out.select("month", "provider_id", "provider_name", "total_encounters", "ambient_encounters", "ambient_pct")
 
@@ -176,7 +176,7 @@ def top_providers_by_adoption(inputs: ReportInputs, n: int = 20, min_encounters:
     )
     order = [F.col("ambient_pct").desc(), F.col("total_encounters").desc(), F.col("provider_id").asc()]
     top = per.orderBy(*order).limit(n)
-    names = F.broadcast(inputs.t.providers.select(F.col("provider_id").alias("_pid"), "provider_name"))
+    names = inputs.t.providers.select(F.col("provider_id").alias("_pid"), "provider_name")
     top = top.join(names, top["provider_id"] == names["_pid"], "left")
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),

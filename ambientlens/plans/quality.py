@@ -25,7 +25,10 @@ def table_conformance(df: DataFrame, name: str) -> DataFrame:
 
     ``repeated_key`` counts every row whose non-NULL key value occurs on more
     than one row; ``exact_duplicate`` counts the rows beyond the first copy of
-    an identical row.  Each rule is one aggregation that also counts the rows.
+    an identical row.  The table is read once: identical rows are grouped
+    first (copies combine map-side, and a key with many distinct rows still
+    spreads over the hash of all columns), every rule is counted on those
+    groups, and only their much smaller per-key sums meet in a second shuffle.
     """
     first = df.columns[0]
     key = list(KEYS.get(name, (first,)))
@@ -33,28 +36,25 @@ def table_conformance(df: DataFrame, name: str) -> DataFrame:
     any_null = F.lit(False)
     for c in required:
         any_null = any_null | F.col(c).isNull()
-    rows = F.count(F.lit(1)).alias("rows")
-    null_key = df.agg(F.lit("null_key").alias("rule"), X.count_if(F.col(first).isNull()).alias("violations"), rows)
-    null_filled = df.agg(F.lit("null_filled").alias("rule"), X.count_if(any_null).alias("violations"), rows)
-    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.max(F.col(key[0]).isNotNull()).alias("_has"))
-    repeated = per_key.agg(
-        F.lit("repeated_key").alias("rule"),
-        F.coalesce(F.sum(F.when(F.col("_has") & (F.col("_n") > 1), F.col("_n"))), F.lit(0)).alias("violations"),
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
-    )
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    copies = per_row.agg(
-        F.lit("exact_duplicate").alias("rule"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("violations"),
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+    per_key = per_row.groupBy(*key).agg(
+        F.sum("_n").alias("_n"),
+        F.sum(F.col("_n") - 1).alias("_copies"),
+        F.sum(F.when(F.col(first).isNull(), F.col("_n"))).alias("_null_key"),
+        F.sum(F.when(any_null, F.col("_n"))).alias("_null_filled"),
+        F.max(F.col(key[0]).isNotNull()).alias("_has"),
     )
-    out = null_key.unionByName(repeated).unionByName(copies).unionByName(null_filled)
-    return out.select(
-        F.lit(name).alias("table_name"),
-        "rule",
-        F.col("violations").cast("bigint").alias("violations"),
-        F.col("rows").cast("bigint").alias("rows"),
+    totals = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("_null_key"), F.lit(0)).cast("bigint").alias("null_key"),
+        F.coalesce(F.sum(F.when(F.col("_has") & (F.col("_n") > 1), F.col("_n"))), F.lit(0))
+        .cast("bigint")
+        .alias("repeated_key"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("exact_duplicate"),
+        F.coalesce(F.sum("_null_filled"), F.lit(0)).cast("bigint").alias("null_filled"),
     )
+    rules = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("violations")) for r in CONFORMANCE_RULES])
+    return totals.select(F.lit(name).alias("table_name"), F.inline(rules), "rows")
 
 
 def schema_conformance_report(inputs: ReportInputs) -> DataFrame:
@@ -160,7 +160,7 @@ def provider_identifier_gaps(inputs: ReportInputs) -> DataFrame:
         F.count(F.lit(1)).alias("appointments")
     )
     used = enc.join(appts, "provider_id", "full_outer")
-    providers = F.broadcast(
+    providers = (
         inputs.t.providers.select(
             F.col("provider_id").alias("_pid"), "provider_name", "npi", "cids", "user_id", F.lit(True).alias("_known")
         )
@@ -314,7 +314,7 @@ def approx_distinct_encounters_by_day(inputs: ReportInputs, rsd: float = 0.01) -
 
 def approx_sessions_per_provider(inputs: ReportInputs, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct ambient sessions per credited provider and month of the note."""
-    logins = F.broadcast(
+    logins = (
         inputs.t.providers.where(F.col("user_id").isNotNull()).select(
             F.col("user_id").alias("author_user_id"), "provider_id"
         )

@@ -245,7 +245,7 @@ def financial_rows(inputs: ReportInputs, include_cid: bool | None = None) -> Dat
     ]
     if include_cid:
         provider_cols.append(F.explode_outer("cids").alias("cid"))
-    provider_lookup = F.broadcast(t.providers.select(*provider_cols))
+    provider_lookup = t.providers.select(*provider_cols)
     df = base.join(appts, "encounter_id", "inner")
     df = df.join(provider_lookup, df["_appt_provider"] == provider_lookup["_provider_key"], "left")
     df = enrich.with_encounter_type_name(df, t.codes)
