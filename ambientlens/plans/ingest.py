@@ -35,6 +35,26 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def period_batches(df: DataFrame, time_col: str, grain: str) -> list[tuple[str, object]]:
+    """``(batch_id, condition)`` per ``grain`` period of ``time_col`` present in ``df``, in time order.
+
+    Only the period starts reach the driver (one value per batch).  Each
+    condition is a range on the raw time column, from the period's start to
+    the next present period's start, so it is pushed down to the Parquet scan
+    and a batch reads only the row groups of its own period.  Rows without a
+    time belong to no batch.
+    """
+    period = F.date_trunc(grain, F.col(time_col).cast("timestamp")).cast("date")
+    starts = sorted(r[0] for r in df.select(period).distinct().collect() if r[0] is not None)
+    batches = []
+    for i, start in enumerate(starts):
+        cond = F.col(time_col) >= F.lit(start).cast("timestamp")
+        if i + 1 < len(starts):
+            cond = cond & (F.col(time_col) < F.lit(starts[i + 1]).cast("timestamp"))
+        batches.append((start.isoformat(), cond))
+    return batches
+
+
 def _output(spark: SparkSession, output: str | None, job: str) -> str:
     return (output or work_dir(spark, job)).rstrip("/")
 
@@ -107,20 +127,15 @@ def upsert_current_encounters(
     out = _output(spark, output, "upsert_current_encounters")
     table = KeyedTable(spark, f"{out}/current_encounters", "encounter_id", buckets=buckets, order="extract_time")
     extracts = Tables(spark, location).encounters.where(F.col("encounter_id").isNotNull())
-    period = F.date_trunc(batch_grain, F.col("extract_time").cast("timestamp")).cast("date")
-    extracts = extracts.withColumn("_period", period)
-    # The list of periods is small metadata: one value per batch.
-    periods = sorted(r["_period"] for r in extracts.select("_period").distinct().collect() if r["_period"] is not None)
     done = table.committed()
-    for p in periods:
-        batch_id = p.isoformat()
+    for batch_id, in_batch in period_batches(extracts, "extract_time", batch_grain):
         if batch_id in done:
             continue
-        table.upsert(extracts.where(F.col("_period") == F.lit(p)).drop("_period"))
+        table.upsert(extracts.where(in_batch))
         table.mark_committed(batch_id)
     columns = [f.name for f in SCHEMAS["encounters"].fields]
     if not table.exists():
-        return extracts.drop("_period").limit(0)
+        return extracts.limit(0)
     return table.read().select(*columns)
 
 
@@ -324,19 +339,13 @@ def incremental_ambient_encounters(
     out = _output(spark, output, "incremental_ambient_encounters")
     state_path = f"{out}/ambient_state"
     t = Tables(spark, location)
-    ev = evidence_signals(t, cfg).withColumn(
-        "_period", F.date_trunc(batch_grain, F.col("evidence_time").cast("timestamp")).cast("date")
-    )
-    periods = sorted(r["_period"] for r in ev.select("_period").distinct().collect() if r["_period"] is not None)
+    ev = evidence_signals(t, cfg)
     log = KeyedTable(spark, state_path, "encounter_id")
     done = log.committed()
-    for p in periods:
-        batch_id = p.isoformat()
+    for batch_id, in_batch in period_batches(ev, "evidence_time", batch_grain):
         if batch_id in done:
             continue
-        batch = merge_signal_state(
-            ev.where(F.col("_period") == F.lit(p)).withColumnRenamed("evidence_time", "first_seen")
-        )
+        batch = merge_signal_state(ev.where(in_batch).withColumnRenamed("evidence_time", "first_seen"))
         try:
             state = spark.read.parquet(f"{state_path}/data")
             merged = merge_signal_state(state.unionByName(batch))
