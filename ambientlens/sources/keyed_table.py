@@ -62,7 +62,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.data_path).drop(BUCKET, SEQ)
 
-    def upsert(self, updates: DataFrame, seq: int = 0) -> DataFrame:
+    def upsert(self, updates: DataFrame, seq: int = 0) -> list[int]:
         """Merge ``updates`` into the table, one row per key; returns the touched bucket ids.
 
         With an ``order`` column the greatest order wins; otherwise the rows
@@ -74,16 +74,17 @@ class KeyedTable:
             new = new.withColumn(SEQ, F.lit(int(seq)).cast("bigint"))
         return self.merge(new, lambda df: latest_versions(df, self.key, order))
 
-    def merge(self, updates: DataFrame, combine) -> DataFrame:
+    def merge(self, updates: DataFrame, combine) -> list[int]:
         """Replace the buckets touched by ``updates`` with ``combine(old rows + updates)``.
 
         ``combine`` must return one row per key and be idempotent (applying it
         to its own output with the same updates gives the same rows).
-        Returns the touched bucket ids as a small frame.
+        Returns the touched bucket ids.
         """
         columns = updates.columns
         new = self._bucket(updates)
-        touched = new.select(BUCKET).distinct().checkpoint(eager=True)
+        # At most ``buckets`` small integers reach the driver.
+        touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
         if self.exists():
             old = self.read_buckets(touched)
             combined = old.select(*columns, BUCKET).unionByName(new.select(*columns, BUCKET))
@@ -103,9 +104,13 @@ class KeyedTable:
         )
         return touched
 
-    def read_buckets(self, touched: DataFrame) -> DataFrame:
-        """Stored rows of the listed buckets (at most ``buckets`` ids, so broadcast)."""
-        return self.spark.read.parquet(self.data_path).join(F.broadcast(touched), BUCKET, "left_semi")
+    def read_buckets(self, touched: list[int]) -> DataFrame:
+        """Stored rows of the listed buckets.
+
+        The ids are a literal list on the partition column, so the scan lists
+        and reads only those bucket folders.
+        """
+        return self.spark.read.parquet(self.data_path).where(F.col(BUCKET).isin(list(touched)))
 
     def committed(self) -> set[str]:
         """Batch ids already merged."""

@@ -45,6 +45,22 @@ def test_keyed_table_keeps_the_latest_version(spark, scratch):
     assert rows(table.read().select("k", "v", "s")) == [(1, 5, "new"), (2, 1, "b"), (3, 1, "c")]
 
 
+def test_keyed_table_merge_reads_only_touched_buckets(spark, scratch):
+    from ambientlens.sources.keyed_table import BUCKET, KeyedTable
+
+    table = KeyedTable(spark, scratch, "k", buckets=8)
+    table.upsert(spark.range(200).select(F.col("id").alias("k"), F.lit("a").alias("s")))
+    touched = table.upsert(spark.createDataFrame([(7, "b")], "k long, s string"), seq=1)
+    assert len(touched) == 1
+    stored = table.read_buckets(touched)
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert f" = {touched[0]})" in partition_filters or " IN (" in partition_filters
+    assert stored.select(BUCKET).distinct().collect()[0][0] == touched[0]
+    assert rows(table.read().where("k = 7")) == [(7, "b")]
+    assert table.read().count() == 200
+
+
 def test_streaming_restart_gives_the_same_table(spark, scratch):
     first = rows(streaming.streaming_transaction_rvu_totals(spark, sf_dir("sf0.001"), scratch))
     again = rows(streaming.streaming_transaction_rvu_totals(spark, sf_dir("sf0.001"), scratch))
