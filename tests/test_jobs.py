@@ -35,6 +35,22 @@ def test_upsert_resumes_and_ignores_replayed_batches(spark, scratch):
     assert monthly == once
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_reports_over_the_current_table_match_the_raw_extracts(spark, scratch, folder):
+    from ambientlens.plans import reports
+    from ambientlens.plans.inputs import ReportInputs
+    from ambientlens.sources.keyed_table import KeyedTable
+    from ambientlens.sources.tables import Tables
+
+    location = sf_dir(folder)
+    ingest.upsert_current_encounters(spark, location, scratch)
+    current = KeyedTable(spark, f"{scratch}/current_encounters", "encounter_id").read()
+    maintained = ReportInputs(Tables(spark, location).with_table("encounters", current))
+    raw = ReportInputs.load(spark, location)
+    for report in (reports.adoption_by_encounter_type, reports.encounter_detection_audit):
+        assert rows(report(maintained)) == rows(report(raw))
+
+
 def test_keyed_table_keeps_the_latest_version(spark, scratch):
     from ambientlens.sources.keyed_table import KeyedTable
 
