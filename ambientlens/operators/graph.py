@@ -3,12 +3,17 @@
 Label propagation on a bipartite graph of (link value, encounter) edges: every
 encounter starts with its own id as label; each round a link value takes the
 smallest label of its encounters and every encounter the smallest label of its
-link values.  The labels stop changing after a number of rounds bounded by the
-component diameter, and each component ends labelled with its smallest id.
+link values; all encounters that shared a label then take the smallest label
+any of them found (hooking), and each takes the label of the encounter its
+label names (pointer jumping).  A label is always an id of the same component and never grows, so
+the labels stop changing, each component labelled with its smallest id;
+hooking and jumping make the number of rounds grow far slower than the
+length of a long chain.
 
 Each round is two aggregations with map-side partial ``min`` (a link value
 shared by a large share of all encounters is combined before the shuffle) and
-two equi-joins that adaptive execution splits when a key is skewed.  Lineage
+equi-joins that adaptive execution splits when a key is skewed (the label of
+a large component is such a key).  Lineage
 is cut every few rounds with ``checkpoint()`` into the session's shared
 checkpoint folder, so a lost executor recomputes a bounded plan.
 """
@@ -40,16 +45,27 @@ def connected_components(
     cached = None
     for round_no in range(1, max_rounds + 1):
         link_labels = e.join(labels, node).groupBy(link).agg(F.min("label").alias("link_label"))
-        step = (
+        spread = (
             e.join(link_labels, link)
             .groupBy(node)
             .agg(F.min("link_label").alias("candidate"))
             .join(labels, node)
-            .select(
-                node,
-                F.least("candidate", "label").alias("label"),
-                (F.col("candidate") < F.col("label")).alias("_moved"),
-            )
+            .select(node, F.col("label").alias("_old"), F.least("candidate", "label").alias("_new"))
+        )
+        # Hooking: all nodes that shared a label take the smallest label any
+        # of them found, so a whole tree moves at once.
+        hooks = spread.groupBy(F.col("_old").alias("_hooked")).agg(F.min("_new").alias("_hook"))
+        hooked = spread.join(hooks, spread["_old"] == hooks["_hooked"]).select(
+            node, "_old", F.least("_new", "_hook").alias("label")
+        )
+        # Pointer jumping: a node also takes the label of the node its label
+        # names, which halves the remaining distance along a chain.
+        targets = hooked.select(F.col(node).alias("_target"), F.col("label").alias("_target_label"))
+        step = (
+            hooked.join(targets, hooked["label"] == targets["_target"], "left")
+            .select(node, F.least("label", F.coalesce("_target_label", "label")).alias("label"), "_old")
+            .withColumn("_moved", F.col("label") < F.col("_old"))
+            .drop("_old")
         )
         if round_no % checkpoint_every == 0:
             step = step.checkpoint(eager=True)
