@@ -108,7 +108,8 @@ def duplicate_load_report(inputs: ReportInputs) -> DataFrame:
             F.lit(None).cast("bigint").alias("distinct_keys"),
             F.lit(None).cast("bigint").alias("repeated_keys"),
         )
-        per_key = df.groupBy(first).agg(F.count(F.lit(1)).alias("_n"))
+        # Keys are counted from the identical-row groups, so the table is read once.
+        per_key = per_row.groupBy(first).agg(F.sum("_n").alias("_n"))
         key_counts = per_key.agg(
             F.lit(None).cast("bigint").alias("rows"),
             F.lit(None).cast("bigint").alias("distinct_rows"),
