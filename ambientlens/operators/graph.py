@@ -1,21 +1,16 @@
-"""Connected components of encounters linked through shared values.
-
-Label propagation on a bipartite graph of (link value, encounter) edges: every
-encounter starts with its own id as label; each round a link value takes the
-smallest label of its encounters and every encounter the smallest label of its
-link values; all encounters that shared a label then take the smallest label
-any of them found (hooking), and each takes the label of the encounter its
-label names (pointer jumping).  A label is always an id of the same component and never grows, so
-the labels stop changing, each component labelled with its smallest id;
-hooking and jumping make the number of rounds grow far slower than the
-length of a long chain.
-
-Each round is two aggregations with map-side partial ``min`` (a link value
-shared by a large share of all encounters is combined before the shuffle) and
-equi-joins that adaptive execution splits when a key is skewed (the label of
-a large component is such a key).  Lineage
-is cut every few rounds with ``checkpoint()`` into the session's shared
-checkpoint folder, so a lost executor recomputes a bounded plan.
+"""Connected components of nodes linked through shared values.
+
+Nodes that share a value are first tied to the smallest of them, so a value
+shared by a large part of all nodes gives one edge a node and never their pairs.
+Two steps then alternate on these edges until they stop changing: every node ties
+its larger neighbours, then its smaller ones, to the smallest node it can see.  At
+the end each node is tied to the smallest node of its component.  The number of
+rounds grows with the logarithm of the longest chain.
+
+Each step is one aggregation with map-side partial ``min`` and an equi-join that
+adaptive execution splits when a node is tied to very many others.  The edges are
+written to the session's shared checkpoint folder in every round, so neither the
+plan nor the work after a lost executor grows.
 """
 
 from __future__ import annotations
@@ -26,58 +21,37 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 
 
-def connected_components(
-    edges: DataFrame,
-    node: str = "encounter_id",
-    link: str = "link",
-    max_rounds: int = 100,
-    checkpoint_every: int = 3,
-) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "encounter_id", link: str = "link") -> DataFrame:
     """``node`` and ``component`` (the smallest node id of its component) for every node with an edge.
 
     ``edges`` holds ``node`` and ``link`` columns; NULLs are ignored.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    e = edges.where(F.col(node).isNotNull() & F.col(link).isNotNull()).select(node, link).distinct()
-    e = e.checkpoint()
-    labels = e.select(node).distinct().withColumn("label", F.col(node))
-    cached = None
-    for round_no in range(1, max_rounds + 1):
-        link_labels = e.join(labels, node).groupBy(link).agg(F.min("label").alias("link_label"))
-        spread = (
-            e.join(link_labels, link)
-            .groupBy(node)
-            .agg(F.min("link_label").alias("candidate"))
-            .join(labels, node)
-            .select(node, F.col("label").alias("_old"), F.least("candidate", "label").alias("_new"))
-        )
-        # Hooking: all nodes that shared a label take the smallest label any
-        # of them found, so a whole tree moves at once.
-        hooks = spread.groupBy(F.col("_old").alias("_hooked")).agg(F.min("_new").alias("_hook"))
-        hooked = spread.join(hooks, spread["_old"] == hooks["_hooked"]).select(
-            node, "_old", F.least("_new", "_hook").alias("label")
-        )
-        # Pointer jumping: a node also takes the label of the node its label
-        # names, which halves the remaining distance along a chain.
-        targets = hooked.select(F.col(node).alias("_target"), F.col("label").alias("_target_label"))
-        step = (
-            hooked.join(targets, hooked["label"] == targets["_target"], "left")
-            .select(node, F.least("label", F.coalesce("_target_label", "label")).alias("label"), "_old")
-            .withColumn("_moved", F.col("label") < F.col("_old"))
-            .drop("_old")
-        )
-        if round_no % checkpoint_every == 0:
-            step = step.checkpoint(eager=True)
-        else:
-            step = step.cache()
-        moved = step.where("_moved").count()
-        if cached is not None:
-            cached.unpersist()
-        cached = step
-        labels = step.select(node, "label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+    checkpoint_dir(edges.sparkSession)
+    known = edges.where(F.col(node).isNotNull() & F.col(link).isNotNull()).select(F.col(node).alias("high"), link)
+    smallest = known.groupBy(link).agg(F.min("high").alias("low"))
+    # A node tied to itself stays in the result when nothing else names it.
+    ties = known.join(smallest, link).select("high", "low").distinct().checkpoint()
+    state = None
+    while (found := _summary(ties)) != state:
+        state = found
+        ties = _tie_smaller(_tie_larger(ties)).checkpoint()
+    return ties.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("component"))
+
+
+def _summary(ties: DataFrame) -> tuple:
+    return tuple(ties.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first())
+
+
+def _tie_larger(ties: DataFrame) -> DataFrame:
+    """Every node ties its larger neighbours to the smallest node among itself and its neighbours."""
+    both = ties.select(F.col("high").alias("at"), F.col("low").alias("near")).union(ties.select("low", "high"))
+    least = both.groupBy("at").agg(F.least(F.min("near"), "at").alias("low"))
+    larger = both.where("near >= at").join(least, "at")
+    return larger.select(F.col("near").alias("high"), "low").distinct()
+
+
+def _tie_smaller(ties: DataFrame) -> DataFrame:
+    """Every node ties itself and its smaller neighbours to the smallest of these."""
+    least = ties.groupBy("high").agg(F.min("low").alias("least"))
+    joined = ties.join(least, "high")
+    return joined.select(F.explode(F.array("high", "low")).alias("high"), F.col("least").alias("low")).distinct()
