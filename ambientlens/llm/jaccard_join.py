@@ -36,7 +36,9 @@ from ..session import checkpoint_dir
 from .hash_filter import keep_possible
 from .words import as_bytes, hashed_words, shingles
 
+#: Counts of n-grams by their hashes, and how many of these travel together.
 _BUCKETS = 1 << 18
+_BLOCK = 1 << 12
 _MIN_SIGNATURE_BITS = 256
 #: Pairs of tiles that cost less to examine at once than another round of anchors.
 _PAIRS_PER_ROUND = 5_000_000
@@ -44,7 +46,8 @@ _PAIRS_PER_ROUND = 5_000_000
 
 def _sets(column, size: int) -> Iterator[np.ndarray]:
     for words, _, _ in hashed_words(as_bytes(column)):
-        yield np.unique(shingles(words, size))
+        members = np.sort(shingles(words, size))
+        yield members[np.append(True, members[1:] != members[:-1])[: len(members)]]
 
 
 def _node(members: np.ndarray) -> int:
@@ -71,7 +74,7 @@ def _differing_bits(a: bytes, b: bytes) -> int:
 
 
 def document_nodes(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> tuple[DataFrame, DataFrame]:
-    """(id, n_shingles, node) for every row, and (bucket, seen): how often n-grams of a bucket occur."""
+    """(id, n_shingles, node) for every row, and (block, seen): how often n-grams of each bucket occur."""
     id_type = docs.schema[id_col].dataType
 
     def profile(batches):
@@ -82,34 +85,40 @@ def document_nodes(docs: DataFrame, id_col: str, text_col: str, shingle_words: i
                 np.add.at(counts, (members >> np.uint64(46)).astype(np.int64), 1)
                 sizes.append(len(members))
                 nodes.append(_node(members) if len(members) else None)
-            none = pa.nulls(len(sizes), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), none, none], names
-            )
-        full = np.flatnonzero(counts)
-        for part in np.array_split(full, max(1, len(full) // 50_000)):
-            none = pa.nulls(len(part), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [none.cast(id_arrow), none, none, pa.array(part), pa.array(counts[part])], names
-            )
+            none = [pa.nulls(len(sizes), kind) for kind in (pa.int64(), pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), *none], names)
+        blocks = counts.reshape(-1, _BLOCK)
+        none = pa.nulls(len(blocks), pa.int64())
+        seen = pa.array([block.tobytes() for block in blocks], pa.binary())
+        yield pa.RecordBatch.from_arrays([none.cast(id_arrow), none, none, pa.array(np.arange(len(blocks))), seen], names)
 
     from pyspark.sql.pandas.types import to_arrow_type
 
     id_arrow = to_arrow_type(id_type)
-    names = [id_col, "n_shingles", "node", "bucket", "seen"]
-    schema = T.StructType([T.StructField(id_col, id_type)] + [T.StructField(n, T.LongType()) for n in names[1:]])
+    def add_up(batches):
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, seen in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                total[block] = total.get(block, 0) + np.frombuffer(seen, np.int64)
+        yield pa.RecordBatch.from_pydict({"block": [*total], "seen": [x.tobytes() for x in total.values()]}, block_schema)
+
+    names = [id_col, "n_shingles", "node", "block", "seen"]
+    block_schema = pa.schema([("block", pa.int64()), ("seen", pa.binary())])
+    schema = T.StructType([T.StructField(id_col, id_type)] + [T.StructField(n, T.LongType()) for n in names[1:4]])
+    schema = schema.add("seen", T.BinaryType())
     both = docs.select(id_col, text_col).mapInArrow(profile, schema).checkpoint()
     return (
-        both.where("bucket IS NULL").select(id_col, "n_shingles", "node"),
-        both.where("bucket IS NOT NULL").groupBy("bucket").agg(F.sum("seen").alias("seen")),
+        both.where("block IS NULL").select(id_col, "n_shingles", "node"),
+        both.where("block IS NOT NULL").select("block", "seen").repartition("block").mapInArrow(add_up, "block long, seen binary"),
     )
 
 
 def _postings(docs: DataFrame, text_col: str, shingle_words: int, rarity: DataFrame, share: tuple[int, int]) -> DataFrame:
     """The rarest n-grams of every set, enough that linked sets have one in common: (gram, node, n, rank)."""
-    seen = np.zeros(_BUCKETS, dtype=np.int64)
-    rows = rarity.toPandas()  # one row for each of a fixed number of buckets
-    seen[rows["bucket"].to_numpy(dtype=np.int64)] = rows["seen"].to_numpy(dtype=np.int64)
+    seen = np.zeros((_BUCKETS // _BLOCK, _BLOCK), dtype=np.int64)
+    for row in rarity.collect():  # counts of a fixed number of buckets
+        seen[row["block"]] = np.frombuffer(row["seen"], np.int64)
+    seen = seen.ravel()
     table = docs.sparkSession.sparkContext.broadcast(seen)
     num, den = share
 
@@ -136,6 +145,24 @@ def _postings(docs: DataFrame, text_col: str, shingle_words: int, rarity: DataFr
     return docs.select(text_col).mapInArrow(post, "gram long, node long, n int, rank int")
 
 
+def _keep_shared(batches):
+    """Of postings sorted by n-gram and node: each once, and only those whose n-gram several nodes have."""
+    held, held_shared = None, False  # the last posting, which may share its n-gram with the next batch
+    for batch in batches:
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        gram, node = rows.column(0).to_numpy(), rows.column(1).to_numpy()
+        new = np.append(True, (gram[1:] != gram[:-1]) | (node[1:] != node[:-1]))[: len(gram)]
+        rows, gram = rows.filter(pa.array(new)), gram[new]
+        if not len(gram):
+            continue
+        same = gram[1:] == gram[:-1]
+        shared = np.append(same, False) | np.append(held_shared, same)
+        yield rows.slice(0, len(gram) - 1).filter(pa.array(shared[:-1], pa.bool_()))
+        held, held_shared = rows.slice(len(gram) - 1), bool(shared[-1])
+    if held_shared:
+        yield held
+
+
 def _whole_sets(docs: DataFrame, text_col: str, shingle_words: int, wanted: DataFrame) -> DataFrame:
     """(node, signature, members) for the nodes of ``wanted``, each once."""
 
@@ -160,6 +187,7 @@ def _whole_sets(docs: DataFrame, text_col: str, shingle_words: int, wanted: Data
 def _linked(pairs: DataFrame, sets: DataFrame, share: tuple[int, int]) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough: signatures screen, whole sets decide."""
     num, den = share
+    sets = sets.checkpoint()
 
     def screen(batches):
         for batch in batches:
@@ -222,11 +250,15 @@ def jaccard_components(
     """
     checkpoint_dir(docs.sparkSession)
     rows, rarity = document_nodes(docs, id_col, text_col, shingle_words)
-    postings = _postings(docs, text_col, shingle_words, rarity, share).repartition("gram")
-    common = postings.groupBy("gram").agg(F.min("node").alias("_low"), F.max("node").alias("_high")).where("_low < _high")
-    postings = postings.join(common.select("gram"), "gram", "left_semi").distinct().checkpoint()
+    postings = _postings(docs, text_col, shingle_words, rarity, share).repartition("gram").sortWithinPartitions("gram", "node")
+    postings = postings.mapInArrow(_keep_shared, postings.schema).checkpoint()
     nodes = postings.select("node").distinct()
-    sets = _whole_sets(docs, text_col, shingle_words, nodes).checkpoint()
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.checkpoint()
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        return _linked(pairs, _whole_sets(docs, text_col, shingle_words, wanted), share).checkpoint()
+
     labels = nodes.withColumn("component", F.col("node"))
     links, before = None, math.inf
     for turn in itertools.count():
@@ -235,7 +267,7 @@ def jaccard_components(
         if pairs <= _PAIRS_PER_ROUND or pairs > before / 2:
             break
         before = pairs
-        found = _linked(_anchor_pairs(named, share, turn), sets, share).checkpoint()
+        found = linked(_anchor_pairs(named, share, turn))
         links = found if links is None else links.union(found)
         labels = _components(nodes, links)
     if pairs:
@@ -253,7 +285,7 @@ def jaccard_components(
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
             .distinct()
         )
-        found = _linked(near, sets, share).checkpoint()
+        found = linked(near)
         labels = _components(nodes, found if links is None else links.union(found))
     grouped = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min(id_col).alias("component_id"))

@@ -23,9 +23,12 @@ _LOWER[65:91] += 32
 def mix(values: np.ndarray) -> np.ndarray:
     """A bijective scrambling of unsigned 64-bit integers (the splitmix64 finaliser)."""
     x = values + np.uint64(0x9E3779B97F4A7C15)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x ^= x >> np.uint64(30)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 def _slices(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
