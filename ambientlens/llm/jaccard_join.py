@@ -13,13 +13,15 @@ others form a component.  The join is exact:
 4.  A pair of a tile is screened by hashed bitmap signatures, whose differing bits
     bound the overlap from above, and survivors are verified on the whole sorted arrays.
 
-Large groups of near copies never become all their pairs.  First each node is
-compared with one anchor of its tiles, in rounds; what remains are the pairs of a
-tile whose nodes are still in different components, and all of those are examined.
+Large groups of near copies never become a list of all their pairs: the nodes of a
+large tile are compared inside tasks, two bounded blocks at a time, and only pairs that
+join something are returned.  Where even that would be too many comparisons, each node is
+first compared with one anchor of its tiles, in rounds that merge most of the group.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
 import math
@@ -41,7 +43,10 @@ _BUCKETS = 1 << 18
 _BLOCK = 1 << 12
 _MIN_SIGNATURE_BITS = 256
 #: Pairs of tiles that cost less to examine at once than another round of anchors.
-_PAIRS_PER_ROUND = 5_000_000
+_PAIRS_PER_ROUND = 50_000_000
+#: Nodes of a tile up to which its pairs are listed; larger tiles are compared in blocks.
+_LISTED_NODES = 64
+_BLOCK_NODES = 500
 
 
 def _sets(column, size: int) -> Iterator[np.ndarray]:
@@ -181,13 +186,13 @@ def _whole_sets(docs: DataFrame, text_col: str, shingle_words: int, wanted: Data
                 )
 
     sets = docs.select(text_col).mapInArrow(emit, "node long, signature binary, members binary")
-    return keep_possible(sets, "node", wanted).join(wanted, "node", "left_semi").dropDuplicates(["node"])
+    # An inner join: the optimizer would move a semi join below the filter.
+    return keep_possible(sets, "node", wanted).join(wanted, "node").dropDuplicates(["node"])
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, share: tuple[int, int]) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough: signatures screen, whole sets decide."""
     num, den = share
-    sets = sets.checkpoint()
 
     def screen(batches):
         for batch in batches:
@@ -217,6 +222,42 @@ def _linked(pairs: DataFrame, sets: DataFrame, share: tuple[int, int]) -> DataFr
     return attach(possible, ("members", F.col("members"))).mapInArrow(verify, "a long, b long")
 
 
+def _linked_in_blocks(tiles: DataFrame, sets: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """Pairs (a, b) that join all linked nodes of large tiles, few more than there are nodes.
+
+    A tile's nodes are dealt into blocks, and every two blocks meet in one task, which compares
+    signatures as arrays and whole sets only where the nodes are not yet joined.
+    """
+    num, den = share
+
+    def compare(table: pa.Table) -> pa.Table:
+        nodes, label = (table.column(name).to_numpy().copy() for name in ("node", "component"))
+        members = [np.frombuffer(x, np.uint64) for x in table.column("members").to_pylist()]
+        n = np.array([len(x) for x in members])
+        bits = max(_MIN_SIGNATURE_BITS, 1 << int(n.max() // 2).bit_length())
+        odd = [np.bincount((x & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1 for x in members]
+        signatures = np.packbits(np.array(odd, dtype=np.uint8), axis=1).view(np.uint64)
+        found = []
+        for i in range(len(nodes) - 1):
+            rest = np.flatnonzero(label[i + 1 :] != label[i]) + i + 1
+            differing = np.bitwise_count(signatures[rest] ^ signatures[i]).sum(axis=1, dtype=np.int64)
+            both = n[rest] + n[i]
+            for j in rest[(den + num) * (both - differing) >= 2 * num * both].tolist():
+                if label[i] != label[j]:
+                    common = len(np.intersect1d(members[i], members[j], assume_unique=True))
+                    if den * common >= num * (n[i] + n[j] - common):
+                        found.append((nodes[i], nodes[j]))
+                        label[label == label[j]] = label[i]
+        a, b = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    blocks = F.ceil(F.col("all") / _BLOCK_NODES).cast("int")
+    dealt = tiles.select("gram", "node", "component", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("own"), blocks.alias("blocks"))
+    dealt = dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    meeting = dealt.select("gram", "node", "component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    return meeting.join(sets.select("node", "members"), "node").groupBy("gram", "x", "y").applyInArrow(compare, "a long, b long")
+
+
 def _tiles(postings: DataFrame, share: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
     """Both sides of the tile join: every posting in its own band, and in its own and the next one."""
     width = math.log(share[1] / share[0])
@@ -254,10 +295,9 @@ def jaccard_components(
     postings = postings.mapInArrow(_keep_shared, postings.schema).checkpoint()
     nodes = postings.select("node").distinct()
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.checkpoint()
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        return _linked(pairs, _whole_sets(docs, text_col, shingle_words, wanted), share).checkpoint()
+    def fetch(*nodes: DataFrame) -> DataFrame:
+        wanted = functools.reduce(DataFrame.union, nodes).toDF("node").distinct()
+        return _whole_sets(docs, text_col, shingle_words, wanted).checkpoint()
 
     labels = nodes.withColumn("component", F.col("node"))
     links, before = None, math.inf
@@ -267,11 +307,12 @@ def jaccard_components(
         if pairs <= _PAIRS_PER_ROUND or pairs > before / 2:
             break
         before = pairs
-        found = linked(_anchor_pairs(named, share, turn))
+        tried = _anchor_pairs(named, share, turn).checkpoint()
+        found = _linked(tried, fetch(tried.select("a"), tried.select("b")), share).checkpoint()
         links = found if links is None else links.union(found)
         labels = _components(nodes, links)
     if pairs:
-        own, both = _tiles(named, share)
+        own, both = _tiles(named.where(F.col("all") <= _LISTED_NODES), share)
         x, y = own.alias("x"), both.alias("y")
         near = (
             x.join(
@@ -284,8 +325,11 @@ def jaccard_components(
             )
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
             .distinct()
+            .checkpoint()
         )
-        found = linked(near)
+        large = named.where(F.col("all") > _LISTED_NODES)
+        sets = fetch(near.select("a"), near.select("b"), large.select("node"))
+        found = _linked(near, sets, share).union(_linked_in_blocks(large, sets, share)).checkpoint()
         labels = _components(nodes, found if links is None else links.union(found))
     grouped = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min(id_col).alias("component_id"))
@@ -301,7 +345,7 @@ def _mixed_tiles(postings: DataFrame, labels: DataFrame) -> tuple[DataFrame, int
     mixed = sizes.groupBy("gram").agg(F.sum("k").alias("all"), F.sum(F.col("k") * F.col("k")).alias("same"))
     mixed = mixed.where("all * all > same").checkpoint()
     pairs = mixed.agg(F.sum((F.col("all") * F.col("all") - F.col("same")) / 2)).first()[0]
-    return named.join(mixed.select("gram"), "gram", "left_semi").checkpoint(), int(pairs or 0)
+    return named.join(mixed.select("gram", "all"), "gram").checkpoint(), int(pairs or 0)
 
 
 def _anchor_pairs(named: DataFrame, share: tuple[int, int], round_no: int) -> DataFrame:

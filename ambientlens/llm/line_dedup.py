@@ -74,7 +74,8 @@ def drop_repeated_passages(
         .select("_id", "_digest", "_at", F.xxhash64("_chunk.text").alias("_hash"), F.col("_chunk.text").alias("_text"))
     )
     repeated = chunks.groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1").select("_hash").checkpoint()
-    again = keep_possible(chunks, "_hash", repeated).join(repeated, "_hash", "left_semi").checkpoint()
+    # An inner join: the optimizer would move a semi join below the filter.
+    again = keep_possible(chunks, "_hash", repeated).join(repeated, "_hash").checkpoint()
     first = again.groupBy("_hash").agg(F.min(F.struct("_id", "_digest", "_at", "_text")).alias("_first"))
     is_first = F.struct("_id", "_digest", "_at").eqNullSafe(F.struct("_first._id", "_first._digest", "_first._at"))
     removed = (

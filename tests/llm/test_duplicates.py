@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from ambientlens.llm import jaccard_join
 from ambientlens.llm.decontaminate import benchmark_overlap, drop_contaminated
 from ambientlens.llm.jaccard_join import jaccard_components, one_per_component
 from ambientlens.llm.line_dedup import drop_repeated_passages
@@ -47,7 +48,10 @@ def components(texts: dict, size: int, num: int, den: int) -> dict:
     return {key: (len(sets[key]), find(key)) for key in sets}
 
 
-def test_components_equal_those_of_all_pairs(docs):
+@pytest.mark.parametrize("limits", [{}, {"_PAIRS_PER_ROUND": 5}, {"_LISTED_NODES": 4, "_BLOCK_NODES": 7}])
+def test_components_equal_those_of_all_pairs(docs, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(jaccard_join, name, value)
     rows = [(i, " ".join(edited(prose(1, 150), random.Random(i).sample(range(150), i % 7)))) for i in range(60)]
     rows += [(100 + i, " ".join(prose(i + 2, 20 + i))) for i in range(30)]
     rows += [(200 + i, " ".join(prose(i + 2, 20 + i)).upper()) for i in range(30)]
