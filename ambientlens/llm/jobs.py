@@ -43,7 +43,8 @@ def secret_spans(spark: SparkSession, location: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS]
+    kinds = F.transform("spans", lambda span: span["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS]
     return found.select("doc_id", *counts[:3], F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"), counts[3])
 
 
