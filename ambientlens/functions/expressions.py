@@ -20,7 +20,7 @@ SIGNAL_LABELS = {"sde": "SDE", "nas": "NAS", "attr": "ATTR", "dxr": "DXR"}
 WRVU_TYPE = "decimal(18,2)"
 WRVU_SUM_TYPE = "decimal(28,2)"
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 
 def col(c) -> Column:

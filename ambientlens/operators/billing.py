@@ -35,7 +35,7 @@ def transaction_rvus(transactions: DataFrame, codes: DataFrame) -> DataFrame:
     lines = distinct_transactions(lines)
     places = place_type_lookup(codes, "_pos_id", "_pos_type")
     return (
-        lines.join(places, lines["pos_id"] == places["_pos_id"], "left")
+        lines.join(places, lines["pos_id"].cast("string") == places["_pos_id"], "left")
         .groupBy("encounter_id")
         .agg(
             F.sum("work_rvu").cast(WRVU_SUM_TYPE).alias("work_rvu_total"),

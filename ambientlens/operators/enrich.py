@@ -20,8 +20,10 @@ PROCEDURE = "procedure"
 PLACE_OF_SERVICE = "place_of_service"
 
 
-def code_lookup(codes: DataFrame, code_set: str, key: str, name: str, key_type: str = "string") -> DataFrame:
-    """One row per code of ``code_set``: ``key`` (cast to ``key_type``) and ``name``.
+def code_lookup(codes: DataFrame, code_set: str, key: str, name: str) -> DataFrame:
+    """One row per code of ``code_set``: ``key``, the code as text, and ``name``.
+
+    Facts are compared with it as text: ``0101`` and ``101`` are different codes.
 
     Codes promise one row per (code_set, code); copies are collapsed so a
     repeated row cannot multiply the facts it is joined to.
@@ -29,24 +31,24 @@ def code_lookup(codes: DataFrame, code_set: str, key: str, name: str, key_type:
     return (
         codes.where(F.col("code_set") == code_set)
         .dropDuplicates(["code_set", "code"])
-        .select(F.col("code").try_cast(key_type).alias(key), F.col("name").alias(name))
+        .select(F.col("code").alias(key), F.col("name").alias(name))
         .where(F.col(key).isNotNull())
     )
 
 
 def place_type_lookup(codes: DataFrame, key: str = "pos_id", type_col: str = "pos_type_code") -> DataFrame:
-    """Place-of-service id to its place type code."""
+    """Place-of-service id, as text, to its place type code."""
     return (
         codes.where(F.col("code_set") == PLACE_OF_SERVICE)
         .dropDuplicates(["code_set", "code"])
-        .select(F.col("code").try_cast("bigint").alias(key), F.col("type_code").alias(type_col))
+        .select(F.col("code").alias(key), F.col("type_code").alias(type_col))
         .where(F.col(key).isNotNull())
     )
 
 
 def with_encounter_type_name(df: DataFrame, codes: DataFrame) -> DataFrame:
-    lookup = code_lookup(codes, ENCOUNTER_TYPE, "_type_code", "encounter_type_name", "int")
-    return df.join(lookup, df["encounter_type_code"] == lookup["_type_code"], "left").drop("_type_code")
+    lookup = code_lookup(codes, ENCOUNTER_TYPE, "_type_code", "encounter_type_name")
+    return df.join(lookup, df["encounter_type_code"].cast("string") == lookup["_type_code"], "left").drop("_type_code")
 
 
 def with_visit_type_name(df: DataFrame, codes: DataFrame) -> DataFrame:
@@ -55,8 +57,8 @@ def with_visit_type_name(df: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def with_procedure_name(df: DataFrame, codes: DataFrame, key: str = "los_procedure_id", name: str = "cpt_description") -> DataFrame:
-    lookup = code_lookup(codes, PROCEDURE, "_procedure_id", name, "bigint")
-    return df.join(lookup, df[key] == lookup["_procedure_id"], "left").drop("_procedure_id")
+    lookup = code_lookup(codes, PROCEDURE, "_procedure_id", name)
+    return df.join(lookup, df[key].cast("string") == lookup["_procedure_id"], "left").drop("_procedure_id")
 
 
 def department_lookup(departments: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from ..config import ReportConfig, resolve
 from ..operators.billing import distinct_transactions
 from ..operators.cohort import latest_versions
 from ..session import work_dir
-from ..sources.keyed_table import KeyedTable
+from ..sources.keyed_table import KeyedTable, path_exists
 from ..sources.schema import KEYS, SCHEMAS
 from ..sources.tables import Tables
 from .inputs import ReportInputs
@@ -35,6 +35,13 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _append_new(df: DataFrame, path: str) -> None:
+    """Append the rows that are not stored yet, so earlier ones stay and a rerun adds none."""
+    if path_exists(df.sparkSession, path):
+        df = df.subtract(df.sparkSession.read.parquet(path).select(*df.columns)).checkpoint(eager=True)
+    df.write.mode("append").parquet(path)
+
+
 def period_batches(df: DataFrame, time_col: str, grain: str) -> list[tuple[str, object]]:
     """``(batch_id, condition)`` per ``grain`` period of ``time_col`` present in ``df``, in time order.
 
@@ -100,42 +107,40 @@ def ingest_encounter_extracts(spark: SparkSession, location: str, output: str |
     good, quarantine = split_encounter_extracts(raw)
     batch = good.withColumn("ingest_day", F.col("contact_date"))
     columns = batch.columns
-    try:
-        stored = spark.read.parquet(history_path).select(*columns)
+    merged = batch
+    if path_exists(spark, history_path):
+        stored = spark.read.schema(batch.schema).parquet(history_path).select(*columns)
         days = batch.select("ingest_day").distinct()
         merged = stored.join(days, "ingest_day", "left_semi").select(*columns).unionByName(batch).distinct()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        merged = batch
     merged = merged.checkpoint(eager=True)
     _write_partitioned(merged, history_path, "ingest_day")
-    _write(quarantine, f"{out}/encounter_quarantine")
-    return spark.read.parquet(history_path).select(*columns)
+    _append_new(quarantine, f"{out}/encounter_quarantine")
+    return spark.read.schema(batch.schema).parquet(history_path).select(*columns)
 
 
 def upsert_current_encounters(
     spark: SparkSession, location: str, output: str | None = None, batch_grain: str = "quarter", buckets: int = 16
 ) -> DataFrame:
-    """Merge encounter extracts, batch by batch in extract order, into the keyed current table.
+    """Merge encounter extracts that were not merged yet into the keyed current table.
 
-    Batches are the extract-time periods of ``batch_grain``; each is merged
-    (latest ``extract_time`` per encounter wins) and then recorded as
-    committed, so a stopped job resumes after its last committed batch and a
-    batch applied twice changes nothing.
+    The table remembers which input files it has taken in, by path, length
+    and modification time, so late rows of any period are merged when their
+    file arrives.  New files are merged in periods of ``batch_grain`` (latest
+    ``extract_time`` per encounter wins) and recorded when all of them are in; a
+    stopped job merges them again, which changes nothing.
     """
     out = _output(spark, output, "upsert_current_encounters")
     table = KeyedTable(spark, f"{out}/current_encounters", "encounter_id", buckets=buckets, order="extract_time")
-    extracts = Tables(spark, location).encounters.where(F.col("encounter_id").isNotNull())
-    done = table.committed()
-    for batch_id, in_batch in period_batches(extracts, "extract_time", batch_grain):
-        if batch_id in done:
-            continue
-        table.upsert(extracts.where(in_batch))
-        table.mark_committed(batch_id)
+    tables = Tables(spark, location)
+    unseen, files = unseen_rows(tables, "encounters", table.committed())
+    extracts = unseen.where(F.col("encounter_id").isNotNull())
+    if files:
+        for _, in_batch in period_batches(extracts, "extract_time", batch_grain):
+            table.upsert(extracts.where(in_batch))
+    table.mark_committed(*files)
     columns = [f.name for f in SCHEMAS["encounters"].fields]
     if not table.exists():
-        return extracts.limit(0)
+        return tables.encounters.limit(0)
     return table.read().select(*columns)
 
 
@@ -172,14 +177,24 @@ def ingest_note_evidence(spark: SparkSession, location: str, output: str | None
 
 
 def ingest_transactions(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Distinct transaction lines partitioned by posting month; lines without encounter also quarantined."""
+    """Distinct transaction lines partitioned by posting month; lines without encounter also quarantined.
+
+    New lines are merged with the stored lines of their months, so a late
+    delivery adds to a month and a repeated one changes nothing.
+    """
     out = _output(spark, output, "ingest_transactions")
     lines = distinct_transactions(Tables(spark, location).transactions)
     lines = lines.withColumn("post_month", F.trunc("post_date", "month"))
-    _write_partitioned(lines, f"{out}/transactions", "post_month")
-    _write(lines.where(F.col("encounter_id").isNull()), f"{out}/transaction_quarantine")
     columns = [f.name for f in SCHEMAS["transactions"].fields] + ["post_month"]
-    return spark.read.parquet(f"{out}/transactions").select(*columns)
+    path = f"{out}/transactions"
+    merged = lines.select(*columns)
+    if path_exists(spark, path):
+        months = lines.select("post_month").distinct()
+        stored = spark.read.schema(lines.schema).parquet(path).select(*columns).join(months, "post_month", "left_semi").select(*columns)
+        merged = stored.unionByName(merged).dropDuplicates(["transaction_id"])
+    _write_partitioned(merged.checkpoint(eager=True), path, "post_month")
+    _append_new(lines.where(F.col("encounter_id").isNull()), f"{out}/transaction_quarantine")
+    return spark.read.schema(lines.schema).parquet(path).select(*columns)
 
 
 def resolve_denials(accounts: DataFrame, invoices: DataFrame, denials: DataFrame) -> DataFrame:
@@ -287,11 +302,10 @@ def publish_report_snapshots(
     }
     manifest = []
     for name in PUBLISHED_REPORTS:
-        path = f"{out}/{name}"
-        df = builders[name](inputs).withColumn("run_date", F.lit(cfg.end_date))
-        _write_partitioned(df, path, "run_date")
-        written = spark.read.parquet(path).where(F.col("run_date") == F.lit(cfg.end_date)).count()
-        manifest.append((name, cfg.end_date, written, f"{path}/run_date={cfg.end_date.isoformat()}"))
+        # The run date's own folder is replaced even when the report has no rows.
+        path = f"{out}/{name}/run_date={cfg.end_date.isoformat()}"
+        _write(builders[name](inputs), path)
+        manifest.append((name, cfg.end_date, spark.read.parquet(path).count(), path))
     result = spark.createDataFrame(manifest, "report string, run_date date, row_count bigint, path string")
     _write_partitioned(result, f"{out}/_manifest", "run_date")
     return spark.read.parquet(f"{out}/_manifest").where(F.col("run_date") == F.lit(cfg.end_date)).select(
@@ -303,6 +317,15 @@ def publish_report_snapshots(
 # Incremental ambient detection
 
 
+def unseen_rows(tables: Tables, name: str, done: set[str]) -> tuple[DataFrame, list[str]]:
+    """Rows of a table's files that are not in ``done``, and the ids of these files."""
+    raw = tables.spark.read.parquet(tables.path(name))
+    about = raw.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    new = {r[0]: i for r in about.collect() if (i := f"{r[0]}|{r[1]}|{r[2].isoformat()}") not in done}
+    rows = tables.get(name)  # checks the schema
+    return raw.where(F.col("_metadata.file_path").isin(list(new))).select(*rows.columns), list(new.values())
+
+
 def evidence_signals(t: Tables, cfg: ReportConfig) -> DataFrame:
     """Firing evidence rows: ``encounter_id``, four 0/1 signal columns and ``evidence_time``."""
     from ..operators.signals import evidence_rows
@@ -328,32 +351,25 @@ def incremental_ambient_encounters(
     batch_grain: str = "quarter",
     cfg: ReportConfig | None = None,
 ) -> DataFrame:
-    """Keep the table of encounters with ambient evidence, merged batch by batch with restart.
+    """Keep the table of encounters with ambient evidence, updated from evidence that arrived since.
 
-    Evidence arrives by its own time (note creation, element recording,
-    document receipt).  Each batch is reduced per encounter and merged into
-    the state by OR-ing flags and keeping the earliest time, which gives the
-    same table for any batching, for a repeated batch and after a restart.
+    The state remembers the input files it has taken in.  Evidence of new files
+    is reduced per encounter in periods of its own time (note creation,
+    element recording, document receipt) and merged by OR-ing flags and
+    keeping the earliest time, which gives the same table for any batching, for
+    late rows, for a repeated batch and after a restart.
     """
     cfg = resolve(cfg)
     out = _output(spark, output, "incremental_ambient_encounters")
-    state_path = f"{out}/ambient_state"
-    t = Tables(spark, location)
-    ev = evidence_signals(t, cfg)
-    log = KeyedTable(spark, state_path, "encounter_id")
-    done = log.committed()
-    for batch_id, in_batch in period_batches(ev, "evidence_time", batch_grain):
-        if batch_id in done:
-            continue
-        batch = merge_signal_state(ev.where(in_batch).withColumnRenamed("evidence_time", "first_seen"))
-        try:
-            state = spark.read.parquet(f"{state_path}/data")
-            merged = merge_signal_state(state.unionByName(batch))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            merged = batch
-        merged = merged.checkpoint(eager=True)
-        _write(merged, f"{state_path}/data")
-        log.mark_committed(batch_id)
-    return spark.read.parquet(f"{state_path}/data")
+    state = KeyedTable(spark, f"{out}/ambient_state", "encounter_id")
+    t, done, files = Tables(spark, location), state.committed(), []
+    for name in ("notes", "data_elements", "received_documents"):
+        rows, new = unseen_rows(t, name, done)
+        t = t.with_table(name, rows)
+        files += new
+    ev = evidence_signals(t, cfg).withColumn("first_seen", F.col("evidence_time"))
+    if files:
+        for _, in_batch in period_batches(ev, "evidence_time", batch_grain):
+            state.merge(merge_signal_state(ev.where(in_batch)), merge_signal_state)
+    state.mark_committed(*files)
+    return state.read() if state.exists() else merge_signal_state(ev).limit(0)

@@ -252,7 +252,7 @@ def financial_rows(inputs: ReportInputs, include_cid: bool | None = None) -> Dat
     departments = enrich.department_lookup(t.departments).select("_department_id", "specialty", "department_pos_id")
     df = df.join(departments, df["department_id"] == departments["_department_id"], "left")
     places = enrich.place_type_lookup(t.codes, "_place_id", "place_of_service")
-    df = df.join(places, df["department_pos_id"] == places["_place_id"], "left")
+    df = df.join(places, df["department_pos_id"].cast("string") == places["_place_id"], "left")
     df = enrich.with_procedure_name(df, t.codes)
     keys = [k for k in FINANCIAL_KEYS if include_cid or k != "cid"]
     rows = df.select(

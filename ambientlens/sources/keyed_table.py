@@ -57,7 +57,7 @@ class KeyedTable:
         return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(self.bucket_by)), F.lit(self.buckets)).cast("int"))
 
     def exists(self) -> bool:
-        return _path_exists(self.spark, self.data_path)
+        return path_exists(self.spark, self.data_path)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.data_path).drop(BUCKET, SEQ)
@@ -85,6 +85,8 @@ class KeyedTable:
         new = self._bucket(updates)
         # At most ``buckets`` small integers reach the driver.
         touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
+        if not touched:
+            return []
         if self.exists():
             old = self.read_buckets(touched)
             combined = old.select(*columns, BUCKET).unionByName(new.select(*columns, BUCKET))
@@ -114,18 +116,18 @@ class KeyedTable:
 
     def committed(self) -> set[str]:
         """Batch ids already merged."""
-        if not _path_exists(self.spark, self.log_path):
+        if not path_exists(self.spark, self.log_path):
             return set()
         rows = self.spark.read.schema(T.StructType([T.StructField("batch", T.StringType())])).json(self.log_path)
         return {r["batch"] for r in rows.collect()}
 
-    def mark_committed(self, batch_id: str) -> None:
-        self.spark.createDataFrame([(str(batch_id),)], "batch string").coalesce(1).write.mode("append").json(
-            self.log_path
-        )
+    def mark_committed(self, *batch_ids: str) -> None:
+        if batch_ids:
+            rows = self.spark.createDataFrame([(str(batch_id),) for batch_id in batch_ids], "batch string")
+            rows.coalesce(1).write.mode("append").json(self.log_path)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     if "://" not in path or path.startswith("file:"):
         return os.path.exists(path.removeprefix("file:"))
     jvm = spark.sparkContext._jvm

@@ -24,7 +24,7 @@ from ..config import ReportConfig, resolve
 from ..functions import expressions as X
 from ..operators import cohort as cohort_ops, signals
 from ..session import work_dir
-from ..sources.keyed_table import BUCKET, KeyedTable
+from ..sources.keyed_table import BUCKET, KeyedTable, path_exists
 from ..sources.schema import SCHEMAS
 from ..sources.tables import Tables, table_path
 
@@ -156,7 +156,8 @@ def streaming_daily_adoption(
     state = stream_evidence_into(spark, location, out, cfg)
     current = encounters.read()
     population = cohort_ops.cohort(current, cfg)
-    flagged = population.join(state.read().select("encounter_id", F.lit(1).alias("_amb")), "encounter_id", "left")
+    seen = state.read() if state.exists() else spark.createDataFrame([], "encounter_id bigint")
+    flagged = population.join(seen.select("encounter_id", F.lit(1).alias("_amb")), "encounter_id", "left")
     return (
         flagged.groupBy("contact_date")
         .agg(
@@ -195,6 +196,8 @@ def streaming_transaction_rvu_totals(spark: SparkSession, location: str, output:
             "transaction_id", "encounter_id", "work_rvu", "post_date"
         )
         touched = lines.upsert(batch, seq=batch_id)
+        if not touched:
+            return
         stored = lines.read_buckets(touched)
         totals = rvu_totals(stored, BUCKET)
         totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(
@@ -245,15 +248,13 @@ def streaming_denial_alerts(spark: SparkSession, location: str, output: str | No
             .select("denial_id", "encounter_id", "denial_date")
         )
         touched = counting.upsert(batch, seq=batch_id)
+        if not touched:
+            return
         stored = counting.read_buckets(touched)
         state = denial_alert_state(stored, BUCKET).checkpoint(eager=True)
-        try:
-            alerted = spark.read.parquet(alerts_path).select("encounter_id")
-            fresh = state.join(alerted, "encounter_id", "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            fresh = state
+        fresh = state
+        if path_exists(spark, alerts_path):
+            fresh = state.join(spark.read.parquet(alerts_path).select("encounter_id"), "encounter_id", "left_anti")
         fresh.select("encounter_id", "first_denial_date", "first_denial_id", F.lit(batch_id).alias("batch_id")).write.mode(
             "append"
         ).parquet(alerts_path)
