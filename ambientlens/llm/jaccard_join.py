@@ -231,6 +231,7 @@ def _linked_in_blocks(tiles: DataFrame, sets: DataFrame, share: tuple[int, int])
     num, den = share
 
     def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("node")  # tiles with the same nodes then return the same pairs
         nodes, label = (table.column(name).to_numpy().copy() for name in ("node", "component"))
         members = [np.frombuffer(x, np.uint64) for x in table.column("members").to_pylist()]
         n = np.array([len(x) for x in members])
@@ -329,7 +330,7 @@ def jaccard_components(
         )
         large = named.where(F.col("all") > _LISTED_NODES)
         sets = fetch(near.select("a"), near.select("b"), large.select("node"))
-        found = _linked(near, sets, share).union(_linked_in_blocks(large, sets, share)).checkpoint()
+        found = _linked(near, sets, share).union(_linked_in_blocks(large, sets, share)).distinct().checkpoint()
         labels = _components(nodes, found if links is None else links.union(found))
     grouped = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min(id_col).alias("component_id"))
