@@ -73,7 +73,7 @@ def build_tokenizer(model: bytes):
     if rules.escape_whitespaces:
         steps.append(normalizers.Replace(" ", MARKER))
     tokenizer.normalizer = normalizers.Sequence(steps)
-    back = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
+    back = [decoders.ByteFallback(), decoders.Fuse(), decoders.Replace(MARKER, " ")]
     tokenizer.decoder = decoders.Sequence(back + [decoders.Strip(" ", 1, 0)] * rules.add_dummy_prefix)
     return tokenizer, rules
 
@@ -111,11 +111,14 @@ def load_codec(model: bytes) -> Codec:
                     raise ParityError(f"{text[:80]!r}: {ours[:20]} instead of {theirs[:20]}")
             return ids
 
-        inner = any(MARKER in piece.strip(MARKER) for piece in tokenizer.get_vocab())
+        vocabulary = tokenizer.get_vocab()
+        inner = any(MARKER in piece.lstrip(MARKER) for piece in vocabulary)
+        begins = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        begins[[number for piece, number in vocabulary.items() if piece.startswith(MARKER)]] = True
         by_word = rules.add_dummy_prefix and rules.escape_whitespaces and not inner and not rules.precompiled_charsmap
         by_word = by_word and not rules.remove_extra_whitespaces and "BPE" in type(tokenizer.model).__name__
         # A word after a space is encoded like a text of its own: both begin with the marker.
-        _CODECS[key] = Codec(tokenizer, WordCache(checked, checked, "<u4") if by_word else None, checked)
+        _CODECS[key] = Codec(tokenizer, WordCache(checked, begins, "", MARKER, "<u4") if by_word else None, checked)
     return _CODECS[key]
 
 

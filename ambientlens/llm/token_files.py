@@ -26,6 +26,8 @@ from .word_cache import WordCache
 from .words import with_id_type
 
 _SEQUENCES_PER_BATCH = 512
+#: How byte-level vocabularies write a space.
+_SPACE = "Ġ"
 _CACHE: dict[int, WordCache] = {}
 
 
@@ -49,8 +51,10 @@ def byte_level_cache(definition: str) -> WordCache:
         def encode(texts):
             return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-        small = tokenizer.get_vocab_size() <= 1 << 16
-        _CACHE[key] = WordCache(lambda parts: encode([" " + p for p in parts]), encode, "<u2" if small else "<u4")
+        vocabulary = tokenizer.get_vocab()
+        begins = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        begins[[number for token, number in vocabulary.items() if token.startswith(_SPACE)]] = True
+        _CACHE[key] = WordCache(encode, begins, " ", " ", "<u2" if len(begins) <= 1 << 16 else "<u4")
     return _CACHE[key]
 
 

@@ -7,13 +7,16 @@ Collections repeat most words, and looking a part up is far cheaper than encodin
 
 from __future__ import annotations
 
+import itertools
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
 #: Parts remembered in one process before it starts afresh, which bounds its memory.
 _MOST_PARTS = 1_200_000
+#: New parts encoded as one text.
+_PARTS_TOGETHER = 200
 #: Characters of the texts encoded in one go.
 _GROUP_CHARS = 1_000_000
 
@@ -21,13 +24,15 @@ _GROUP_CHARS = 1_000_000
 class WordCache:
     """Encodes texts by parts.
 
-    ``encode_parts`` gives the ids of each part, which stands after a space;
-    ``encode_texts`` gives the ids of whole texts and handles the first part of each and all
-    texts with other spacing: at an end, or beside another blank.
+    ``encode_texts`` gives the ids of whole texts.  New parts are joined to texts of many
+    parts and cut apart again where an id begins with a space, which ``begins`` says for every
+    id; ``lead`` stands before the first.  Texts with other spacing (at an end, beside another
+    blank, or with a ``marker`` that the vocabulary takes for a space) are encoded whole.
     """
 
-    def __init__(self, encode_parts: Callable, encode_texts: Callable, dtype: str):
-        self._encode_parts, self._encode_texts, self.dtype = encode_parts, encode_texts, np.dtype(dtype)
+    def __init__(self, encode_texts: Callable, begins: np.ndarray, lead: str, marker: str, dtype: str):
+        self._encode_texts, self._begins, self._lead, self._marker = encode_texts, begins, lead, marker
+        self.dtype = np.dtype(dtype)
         self._known: dict[str, bytes | None] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -47,15 +52,15 @@ class WordCache:
         if len(self._known) > _MOST_PARTS:
             self._known.clear()
         new = set().union(*(parts[1:] for parts in split)).difference(self._known)
-        plain = [part for part in new if part and not part[0].isspace() and not part[-1].isspace()]
+        plain = [part for part in new if part and not part[0].isspace() and not part[-1].isspace() and self._marker not in part]
         self._known.update(dict.fromkeys(new))
-        self._known.update(zip(plain, map(self._pack, self._encode_parts(plain)), strict=True))
+        self._known.update(zip(plain, self._encode_parts(plain), strict=True))
         firsts = [parts[0] for parts in split]
         odd = set()
         found = []
         for i, parts in enumerate(split):
             ids = [self._known[part] for part in parts[1:]]
-            if ids and (None in ids or not firsts[i] or firsts[i][-1].isspace()):
+            if ids and (None in ids or not firsts[i] or firsts[i][-1].isspace() or self._marker in firsts[i]):
                 odd.add(i)
             found.append(ids)
         whole = [texts[i] if i in odd else firsts[i] for i in range(len(texts))]
@@ -63,5 +68,13 @@ class WordCache:
         joined = (start if i in odd else b"".join([start, *found[i]]) for i, start in enumerate(starts))
         return [np.frombuffer(ids, dtype=self.dtype) for ids in joined]
 
+    def _encode_parts(self, parts: list[str]) -> Iterator[bytes]:
+        """The ids of each part, which stands after a space."""
+        joined = [self._lead + " ".join(parts[i : i + _PARTS_TOGETHER]) for i in range(0, len(parts), _PARTS_TOGETHER)]
+        for ids in map(np.array, self._encode_texts(joined)):
+            packed = ids.astype(self.dtype).tobytes()
+            cuts = [*(np.flatnonzero(self._begins[ids]) * self.dtype.itemsize).tolist(), len(packed)]
+            yield from (packed[start:end] for start, end in itertools.pairwise(cuts))
+
     def _pack(self, ids) -> bytes:
         return array(self.dtype.char, ids).tobytes()
