@@ -59,7 +59,7 @@ class WordCache:
         odd = set()
         found = []
         for i, parts in enumerate(split):
-            ids = [self._known[part] for part in parts[1:]]
+            ids = list(map(self._known.__getitem__, parts[1:]))
             if ids and (None in ids or not firsts[i] or firsts[i][-1].isspace() or self._marker in firsts[i]):
                 odd.add(i)
             found.append(ids)
