@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from .plans import adoption, closure, components, ingest, models, quality, reports, revenue
+from .plans import adoption, closure, components, current_table, ingest, models, quality, reports, revenue
 from .streaming import jobs as streaming
 
 _MODULES = (reports, components, adoption, closure, revenue, quality, models)
@@ -21,6 +21,7 @@ _DIRECT = {
     "ingest_billing_chain": ingest.ingest_billing_chain,
     "load_reference_tables": ingest.load_reference_tables,
     "publish_report_snapshots": ingest.publish_report_snapshots,
+    "current_encounter_table_reports": current_table.current_encounter_table_reports,
     "incremental_ambient_encounters": ingest.incremental_ambient_encounters,
     "streaming_ambient_detection": streaming.streaming_ambient_detection,
     "streaming_daily_adoption": streaming.streaming_daily_adoption,

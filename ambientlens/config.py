@@ -1,8 +1,8 @@
 """Report parameters.
 
 Every report shares one frozen configuration: the contact-date window, the
-encounter types and appointment statuses of the cohort, an optional list of
-visit providers, the structured data elements and attribution source that mark
+encounter types and appointment statuses of the cohort, optional lists of
+visit providers and visit types, the structured data elements and attribution source that mark
 ambient use, and the CPT-to-work-RVU table.  The run date ("today") is resolved
 once per run by :meth:`ReportConfig.resolved`, and the window is validated
 before any table is read.
@@ -78,6 +78,7 @@ class ReportConfig:
     encounter_types: tuple[int, ...] = DEFAULT_ENCOUNTER_TYPES
     statuses: tuple[int, ...] = DEFAULT_STATUSES
     provider_ids: tuple[str, ...] | None = None
+    visit_types: tuple[str, ...] | None = None
     element_ids: tuple[str, ...] = AMBIENT_ELEMENT_IDS
     attribution_source: int = AMBIENT_ATTRIBUTION_SOURCE
     wrvu_by_code: Mapping[int, Decimal] = field(default=DEFAULT_WRVU_BY_CODE)
@@ -102,6 +103,7 @@ class ReportConfig:
         if self.start_time_column not in START_TIME_COLUMNS:
             raise ValueError(f"start_time_column must be one of {START_TIME_COLUMNS}")
         providers = None if self.provider_ids is None else tuple(str(p) for p in self.provider_ids)
+        visit_types = None if self.visit_types is None else tuple(str(v) for v in self.visit_types)
         return replace(
             self,
             start_date=start,
@@ -109,6 +111,7 @@ class ReportConfig:
             encounter_types=tuple(int(t) for t in self.encounter_types),
             statuses=tuple(int(s) for s in self.statuses),
             provider_ids=providers,
+            visit_types=visit_types,
             element_ids=tuple(self.element_ids),
             wrvu_by_code=MappingProxyType({int(k): Decimal(v) for k, v in self.wrvu_by_code.items()}),
         )

@@ -70,6 +70,13 @@ def filter_providers(enc: DataFrame, provider_ids) -> DataFrame:
     return enc.where(isin_or_false(F.col("visit_provider_id"), provider_ids))
 
 
+def filter_visit_types(enc: DataFrame, visit_types) -> DataFrame:
+    """Keep encounters whose visit type is listed (exact match; NULL never matches)."""
+    if visit_types is None:
+        return enc
+    return enc.where(isin_or_false(F.col("visit_type_id"), visit_types))
+
+
 def cohort(
     current: DataFrame,
     cfg: ReportConfig,
@@ -79,13 +86,14 @@ def cohort(
     """Report population over current encounters; keeps every encounter column.
 
     ``all_types`` skips the type filter (adoption by type), ``strict`` drops a
-    missing status, and ``cfg.provider_ids`` restricts the visit provider.
+    missing status, and ``cfg.provider_ids`` and ``cfg.visit_types`` restrict the
+    visit provider and the visit type.
     """
     df = filter_date_window(current, cfg)
     df = filter_status_strict(df, cfg.statuses) if strict else filter_status_or_missing(df, cfg.statuses)
     if not all_types:
         df = filter_encounter_types(df, cfg.encounter_types)
-    return filter_providers(df, cfg.provider_ids)
+    return filter_visit_types(filter_providers(df, cfg.provider_ids), cfg.visit_types)
 
 
 def restrict_to(df: DataFrame, population: DataFrame, key: str = "encounter_id") -> DataFrame:

@@ -33,12 +33,26 @@ COHORT_COLUMNS = (
 
 
 class ReportInputs:
-    def __init__(self, tables: Tables, cfg: ReportConfig | None = None, provider_frame: DataFrame | None = None):
+    """Tables and parameters of one run, and the frames its reports share.
+
+    ``one_row_each`` says that the encounters table holds current rows only, one an encounter.
+
+    No version is then picked, and the date window reaches the table's scan.
+    """
+
+    def __init__(
+        self,
+        tables: Tables,
+        cfg: ReportConfig | None = None,
+        provider_frame: DataFrame | None = None,
+        one_row_each: bool = False,
+    ):
         self.cfg = resolve(cfg)
         self.t = tables
         # Optional bounded frame of visit provider ids (column provider_id)
         # that restricts the cohort, e.g. the top providers by volume.
         self.provider_frame = provider_frame
+        self.one_row_each = one_row_each
         self._current: dict = {}
 
     @classmethod
@@ -61,16 +75,18 @@ class ReportInputs:
         The latest version is picked after the projection, so the scan reads
         only these columns (Catalyst cannot prune inside the aggregated row).
         """
-        wanted = None if columns is None else tuple(dict.fromkeys((*COHORT_COLUMNS, *columns)))
+        filtered = () if self.cfg.visit_types is None else ("visit_type_id",)
+        wanted = None if columns is None else tuple(dict.fromkeys((*COHORT_COLUMNS, *filtered, *columns)))
         if wanted not in self._current:
             enc = self.t.encounters
-            self._current[wanted] = cohort_ops.current_encounters(enc if wanted is None else enc.select(*wanted))
+            enc = enc if wanted is None else enc.select(*wanted)
+            self._current[wanted] = enc if self.one_row_each else cohort_ops.current_encounters(enc)
         return self._current[wanted]
 
     def cohort(self, all_types: bool = False, strict: bool = False, columns=None) -> DataFrame:
         df = cohort_ops.cohort(self.current_of(columns), self.cfg, all_types=all_types, strict=strict)
         if self.provider_frame is not None:
-            allowed = F.broadcast(self.provider_frame.select(F.col("provider_id").alias("visit_provider_id")))
+            allowed = self.provider_frame.select(F.col("provider_id").alias("visit_provider_id"))
             df = df.join(allowed, "visit_provider_id", "left_semi")
         return df
 
@@ -98,13 +114,13 @@ class ReportInputs:
         """The same inputs with the cohort restricted to a list of visit providers.
 
         Without a list, the ``top_n`` visit providers by current encounters in
-        the window are used; that frame has at most ``top_n`` rows, so it is
-        broadcast for the semi join.
+        the window are used.
         """
         if provider_ids is not None:
             ids = tuple(str(p) for p in provider_ids)
-            return ReportInputs(self.t, replace(self.cfg, provider_ids=ids))
-        return ReportInputs(self.t, self.cfg, top_visit_providers(self.current_of(()), self.cfg, top_n))
+            return ReportInputs(self.t, replace(self.cfg, provider_ids=ids), one_row_each=self.one_row_each)
+        busiest = top_visit_providers(self.current_of(()), self.cfg, top_n)
+        return ReportInputs(self.t, self.cfg, busiest, self.one_row_each)
 
 
 def top_visit_providers(current: DataFrame, cfg: ReportConfig, n: int = 10) -> DataFrame:

@@ -17,6 +17,9 @@ from ..operators import billing, graph, signals
 from ..sources.schema import ENCOUNTER_REFERENCES, KEYS, NOT_NULL, SCHEMAS
 from .inputs import ReportInputs, as_job
 
+#: Long texts, compared by their digests.
+LONG_TEXTS = ("note_text",)
+
 CONFORMANCE_RULES = ("null_key", "repeated_key", "exact_duplicate", "null_filled")
 
 
@@ -29,7 +32,9 @@ def table_conformance(df: DataFrame, name: str) -> DataFrame:
     first (copies combine map-side, and a key with many distinct rows still
     spreads over the hash of all columns), every rule is counted on those
     groups, and only their much smaller per-key sums meet in a second shuffle.
+    Long texts take part as their SHA-256 digests and are never shuffled.
     """
+    df = df.withColumns({c: F.sha2(c, 256) for c in LONG_TEXTS if c in df.columns})
     first = df.columns[0]
     key = list(KEYS.get(name, (first,)))
     required = [c for c in NOT_NULL.get(name, ()) if c in df.columns]
