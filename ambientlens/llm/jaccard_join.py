@@ -11,7 +11,8 @@ others form a component.  The join is exact:
 3.  Postings meet in *tiles*: one n-gram and one band of set sizes.  Sizes of
     linked sets differ by a bounded factor, so a set meets its own and the next band.
 4.  A pair of a tile is screened by hashed bitmap signatures, whose differing bits
-    bound the overlap from above, and survivors are verified on the whole sorted arrays.
+    bound the overlap from above, and survivors are verified on the whole sorted arrays,
+    which are shuffled for these alone.
 
 Large groups of near copies never become a list of all their pairs: the nodes of a
 large tile are compared inside tasks, two bounded blocks at a time, and only pairs that
@@ -25,7 +26,7 @@ import functools
 import hashlib
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -168,8 +169,8 @@ def _keep_shared(batches):
         yield held
 
 
-def _whole_sets(docs: DataFrame, text_col: str, shingle_words: int, wanted: DataFrame) -> DataFrame:
-    """(node, signature, members) for the nodes of ``wanted``, each once."""
+def _sets_of(docs: DataFrame, text_col: str, shingle_words: int, wanted: DataFrame, pack: Callable[[np.ndarray], bytes]) -> DataFrame:
+    """(node, n, packed) for the nodes of ``wanted``, each once: the set's size, and what ``pack`` makes of it."""
 
     def emit(batches):
         done = set()
@@ -178,20 +179,25 @@ def _whole_sets(docs: DataFrame, text_col: str, shingle_words: int, wanted: Data
             for members in _sets(batch.column(0), shingle_words):
                 if len(members) and (node := _node(members)) not in done:
                     done.add(node)
-                    rows.append((node, _signature(members), members.tobytes()))
+                    rows.append((node, len(members), pack(members)))
             if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.binary(), pa.binary()))],
-                    ["node", "signature", "members"],
-                )
+                columns = zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.binary()), strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in columns], ["node", "n", "packed"])
 
-    sets = docs.select(text_col).mapInArrow(emit, "node long, signature binary, members binary")
+    sets = docs.select(text_col).mapInArrow(emit, "node long, n int, packed binary")
     # An inner join: the optimizer would move a semi join below the filter.
     return keep_possible(sets, "node", wanted).join(wanted, "node").dropDuplicates(["node"])
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, share: tuple[int, int]) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough: signatures screen, whole sets decide."""
+def _attach(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b, packed_a, packed_b, n_a, n_b) for every pair."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("packed", "n"))), side)
+    return pairs.select("a", "b", "packed_a", "packed_b", "n_a", "n_b")
+
+
+def _possible(pairs: DataFrame, signatures: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """The pairs (a, b) whose signatures allow enough overlap."""
     num, den = share
 
     def screen(batches):
@@ -202,6 +208,13 @@ def _linked(pairs: DataFrame, sets: DataFrame, share: tuple[int, int]) -> DataFr
             ]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(possible, pa.bool_()))
 
+    return _attach(pairs, signatures).mapInArrow(screen, "a long, b long")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough."""
+    num, den = share
+
     def verify(batches):
         for batch in batches:
             same = []
@@ -211,15 +224,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, share: tuple[int, int]) -> DataFr
                 same.append(den * common >= num * (len(a) + len(b) - common))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    def attach(frame, *columns):
-        for side in ("a", "b"):
-            more = sets.select(F.col("node").alias(side), *(c.alias(f"{name}_{side}") for name, c in columns))
-            frame = frame.join(more, side)
-        return frame.select("a", "b", *(f"{name}_{side}" for name, _ in columns for side in ("a", "b")))
-
-    size = (F.octet_length("members") / 8).cast("int")
-    possible = attach(pairs, ("signature", F.col("signature")), ("n", size)).mapInArrow(screen, "a long, b long")
-    return attach(possible, ("members", F.col("members"))).mapInArrow(verify, "a long, b long")
+    return _attach(pairs, sets).mapInArrow(verify, "a long, b long")
 
 
 def _linked_in_blocks(tiles: DataFrame, sets: DataFrame, share: tuple[int, int]) -> DataFrame:
@@ -233,7 +238,7 @@ def _linked_in_blocks(tiles: DataFrame, sets: DataFrame, share: tuple[int, int])
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("node")  # tiles with the same nodes then return the same pairs
         nodes, label = (table.column(name).to_numpy().copy() for name in ("node", "component"))
-        members = [np.frombuffer(x, np.uint64) for x in table.column("members").to_pylist()]
+        members = [np.frombuffer(x, np.uint64) for x in table.column("packed").to_pylist()]
         n = np.array([len(x) for x in members])
         bits = max(_MIN_SIGNATURE_BITS, 1 << int(n.max() // 2).bit_length())
         odd = [np.bincount((x & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1 for x in members]
@@ -256,7 +261,7 @@ def _linked_in_blocks(tiles: DataFrame, sets: DataFrame, share: tuple[int, int])
     dealt = tiles.select("gram", "node", "component", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("own"), blocks.alias("blocks"))
     dealt = dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     meeting = dealt.select("gram", "node", "component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
-    return meeting.join(sets.select("node", "members"), "node").groupBy("gram", "x", "y").applyInArrow(compare, "a long, b long")
+    return meeting.join(sets.select("node", "packed"), "node").groupBy("gram", "x", "y").applyInArrow(compare, "a long, b long")
 
 
 def _tiles(postings: DataFrame, share: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
@@ -296,9 +301,12 @@ def jaccard_components(
     postings = postings.mapInArrow(_keep_shared, postings.schema).checkpoint()
     nodes = postings.select("node").distinct()
 
-    def fetch(*nodes: DataFrame) -> DataFrame:
+    def fetch(pack: Callable[[np.ndarray], bytes], *nodes: DataFrame) -> DataFrame:
         wanted = functools.reduce(DataFrame.union, nodes).toDF("node").distinct()
-        return _whole_sets(docs, text_col, shingle_words, wanted).checkpoint()
+        return _sets_of(docs, text_col, shingle_words, wanted, pack).checkpoint()
+
+    def screen(pairs: DataFrame) -> DataFrame:
+        return _possible(pairs, fetch(_signature, pairs.select("a"), pairs.select("b")), share).checkpoint()
 
     labels = nodes.withColumn("component", F.col("node"))
     links, before = None, math.inf
@@ -308,8 +316,8 @@ def jaccard_components(
         if pairs <= _PAIRS_PER_ROUND or pairs > before / 2:
             break
         before = pairs
-        tried = _anchor_pairs(named, share, turn).checkpoint()
-        found = _linked(tried, fetch(tried.select("a"), tried.select("b")), share).checkpoint()
+        tried = screen(_anchor_pairs(named, share, turn).checkpoint())
+        found = _linked(tried, fetch(np.ndarray.tobytes, tried.select("a"), tried.select("b")), share).checkpoint()
         links = found if links is None else links.union(found)
         labels = _components(nodes, links)
     if pairs:
@@ -329,7 +337,8 @@ def jaccard_components(
             .checkpoint()
         )
         large = named.where(F.col("all") > _LISTED_NODES)
-        sets = fetch(near.select("a"), near.select("b"), large.select("node"))
+        near = screen(near)
+        sets = fetch(np.ndarray.tobytes, near.select("a"), near.select("b"), large.select("node"))
         found = _linked(near, sets, share).union(_linked_in_blocks(large, sets, share)).distinct().checkpoint()
         labels = _components(nodes, found if links is None else links.union(found))
     grouped = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
