@@ -1,12 +1,12 @@
 """Removal of passages of several lines that occur elsewhere in the collection.
 
-Every text is cut into chunks of lines where a rolling hash over the hashes of the
-last lines says so.  The cuts depend on the lines alone, so a passage is cut alike
-wherever it stands and whatever precedes it.  Chunks of two or more lines whose
-hash repeats are compared byte for byte with their first occurrence, and removed if equal.
+Every two neighbouring lines of a text, blank ones between them included, form a pair.
+Pairs that an earlier text or place has too are removed, so of a repeated passage of two
+or more lines nothing stays but its first occurrence, whatever surrounds the copies.
 
-All of it is built-in DataFrame functions.  Counting needs only the chunks' hashes,
-combined before the shuffle; just chunks that repeat are shuffled with their text.
+All of it is built-in DataFrame functions.  Counting needs only a short hash of each
+pair, combined before the shuffle; pairs whose hash repeats are compared by their
+SHA-256 digests, so that no text is shuffled for the comparison.
 """
 
 from __future__ import annotations
@@ -19,82 +19,78 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 from .hash_filter import keep_possible
 
-#: Multipliers of the last line's hash and the one before it.
-_ROLL = (1_000_003, 31)
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, which is computed once for a row however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
 
 
-def line_chunks(text: Column, lines_per_chunk: int) -> Column:
-    """The text's chunks in order, as (text, lines); joined by line feeds they are the text."""
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n", -1)
+
+
+def _has_words(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
+def line_pairs(text: Column) -> Column:
+    """Each line that is not blank up to the next such line, as (at, end, text); lines count from 1."""
 
-    def rolled(hashes: Column, end: Column) -> Column:
-        return sum(F.coalesce(F.get(hashes, end - 1 - i), F.lit(0)) * m for i, m in enumerate(_ROLL))
+    def pairs(lines: Column) -> Column:
+        numbered = F.transform(lines, lambda line, i: F.when(_has_words(line), i + 1))
+        return let(F.array_compact(numbered), lambda places: F.transform(F.slice(places, 2, F.size(places)), lambda end, i: pair(lines, places[i], end)))
 
-    def cut(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.pmod(F.xxhash64(line), F.lit(1 << 30)))
-        ends = let(
-            hashes,
-            lambda h: F.filter(
-                F.sequence(F.lit(1), F.size(lines)),
-                lambda end: (end == F.size(lines)) | (F.pmod(rolled(h, end), F.lit(lines_per_chunk)) == 0),
-            ),
-        )
-        return let(ends, lambda e: F.transform(e, lambda end, i: piece(lines, F.coalesce(F.get(e, i - 1), F.lit(0)), end)))
+    def pair(lines: Column, at: Column, end: Column) -> Column:
+        return F.struct(at.alias("at"), end.alias("end"), F.array_join(F.slice(lines, at, end - at + 1), "\n").alias("text"))
 
-    def piece(lines: Column, start: Column, end: Column) -> Column:
-        return F.struct(F.array_join(F.slice(lines, start + 1, end - start), "\n").alias("text"), (end - start).alias("lines"))
+    return let(_lines(text), pairs)
 
-    return let(F.split(text, "\n", -1), cut)
 
+def _without(text: Column, removed: Column) -> Column:
+    """The lines of ``text`` whose numbers are not in ``removed``; none if only blank ones are left."""
 
-def drop_repeated_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lines_per_chunk: int = 3
-) -> DataFrame:
-    """``docs`` with repeated chunks cut from the text, and how many lines that removed (``removed_lines``).
+    def left(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(1), F.size(lines)), removed)
+        return F.transform(places, lambda place: lines[place - 1])
 
-    Of equal chunks the one with the smallest id (NULL first), then the earliest, stays.
-    Chunks average ``lines_per_chunk`` lines; single lines and blank passages are
-    never removed.  A text without repeats is returned unchanged, NULL and empty ones
-    too; a text that consists of repeats becomes empty.  Rows equal in id and text
-    count as one document: each keeps or loses the same chunks.  Other columns are kept,
-    but for an earlier ``removed_lines``.
+    return let(let(_lines(text), left), lambda lines: F.when(F.exists(lines, _has_words), lines).otherwise(F.slice(lines, 1, 0)))
+
+
+def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with repeated passages cut from the text, and how many lines that removed (``removed_lines``).
+
+    A passage is two or more neighbouring lines that are not blank.  Of equal pairs of lines the
+    one with the smallest id (NULL first), then the earliest, stays; every line that is removed
+    still stands somewhere.  Lines that repeat alone are never removed.  A text without
+    repeats is returned unchanged, NULL and empty ones too; a text of which only blank lines
+    would be left becomes empty.  Rows equal in id and text count as one document: each keeps or
+    loses the same lines.  Other columns are kept, but for an earlier ``removed_lines``.
     """
     checkpoint_dir(docs.sparkSession)
-    chunks = (
-        docs.select(
-            F.col(id_col).alias("_id"),
-            F.xxhash64(text_col).alias("_digest"),
-            F.posexplode(line_chunks(F.col(text_col), lines_per_chunk)).alias("_at", "_chunk"),
-        )
-        .where((F.col("_chunk.lines") > 1) & (F.trim("_chunk.text") != ""))
-        .select("_id", "_digest", "_at", F.xxhash64("_chunk.text").alias("_hash"), F.col("_chunk.text").alias("_text"))
-    )
-    repeated = chunks.groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1").select("_hash").checkpoint()
+    pairs = docs.select(
+        F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_digest"), F.explode(line_pairs(F.col(text_col))).alias("_pair")
+    ).select("_id", "_digest", "_pair.at", "_pair.end", F.xxhash64("_pair.text").alias("_hash"), F.col("_pair.text").alias("_text"))
+    repeated = pairs.groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1").select("_hash").checkpoint()
     # An inner join: the optimizer would move a semi join below the filter.
-    again = keep_possible(chunks, "_hash", repeated).join(repeated, "_hash").checkpoint()
-    first = again.groupBy("_hash").agg(F.min(F.struct("_id", "_digest", "_at", "_text")).alias("_first"))
-    is_first = F.struct("_id", "_digest", "_at").eqNullSafe(F.struct("_first._id", "_first._digest", "_first._at"))
+    possible = keep_possible(pairs, "_hash", repeated).withColumn("_text", F.unhex(F.sha2("_text", 256)))
+    again = possible.join(repeated, "_hash").drop("_hash").checkpoint()
+    first = again.groupBy("_text").agg(F.min(F.struct("_id", "_digest", "at", "end")).alias("_first"), F.count("*").alias("_n"))
+    first = first.where("_n > 1").drop("_n").checkpoint()
+    same_text = F.struct("_id", "_digest").eqNullSafe(F.struct("_first._id", "_first._digest"))
+    # A pair that begins with the last line of its first occurrence, as in a line given three times, leaves that line.
+    start = F.when(same_text, F.greatest("at", F.col("_first.end") + 1)).otherwise(F.col("at"))
     removed = (
-        again.join(first, "_hash")
-        .where((F.col("_text") == F.col("_first._text")) & ~is_first)
+        again.join(first, "_text")
+        .where(~(same_text & (F.col("at") == F.col("_first.at"))))
         .groupBy(F.col("_id").alias("_removed_id"), F.col("_digest").alias("_removed_digest"))
-        .agg(F.collect_set("_at").alias("_removed"))
+        .agg(F.flatten(F.collect_set(F.sequence(start, "end"))).alias("_removed"))
     )
     found = F.col("_row")[id_col].eqNullSafe(F.col("_removed_id")) & (F.xxhash64(F.col("_row")[text_col]) == F.col("_removed_digest"))
     text = F.col("_row")[text_col]
-    kept = let(
-        line_chunks(text, lines_per_chunk),
-        lambda chunks: F.filter(chunks, lambda chunk, i: ~F.array_contains(F.col("_removed"), i)),
-    )
     rows = docs.select(F.struct(*docs.columns).alias("_row")).join(removed, found, "left")
-    rows = rows.withColumn("_kept", F.when(F.col("_removed").isNotNull(), kept))
+    rows = rows.withColumn("_kept", F.when(F.col("_removed").isNotNull(), _without(text, F.col("_removed"))))
     whole = F.col("_kept").isNull()
-    left = F.aggregate("_kept.lines", F.lit(0), lambda a, b: a + b)
     columns = {c: F.col("_row")[c] for c in docs.columns}
-    columns[text_col] = F.when(whole, text).otherwise(F.array_join("_kept.text", "\n"))
-    columns["removed_lines"] = F.when(whole, 0).otherwise(F.size(F.split(text, "\n", -1)) - left).cast("long")
+    columns[text_col] = F.when(whole, text).otherwise(F.array_join("_kept", "\n"))
+    columns["removed_lines"] = F.when(whole, 0).otherwise(F.size(_lines(text)) - F.size("_kept")).cast("long")
     return rows.select(*(column.alias(name) for name, column in columns.items()))

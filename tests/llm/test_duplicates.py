@@ -83,9 +83,24 @@ def test_repeated_lines_are_removed_wherever_they_stand(docs):
     assert all(found[i].text == text for i, text in ODD)
 
 
+def test_short_passages_are_removed_whole_whatever_surrounds_them(docs):
+    rows, expected = [], {}
+    for i in range(30):
+        passage = [" ".join(prose(1000 + 10 * i + k, 8)) for k in range(2 + i % 3)]
+        for copy in range(2):
+            before, after = ([" ".join(prose(2000 + 10 * i + 5 * copy + k, 8))] for k in range(2))
+            rows.append((2 * i + copy, "\n".join(before + passage + after)))
+            expected[2 * i + copy] = "\n".join(before + (passage if copy == 0 else []) + after)
+    # Blank lines do not make a line that repeats alone a passage; a copy of a text with blank lines leaves nothing.
+    rows += [(100, "alone\n\nfirst"), (101, "alone\n\nsecond"), (102, "one\n\ntwo\n\n\n"), (103, "one\n\ntwo\n\n\n"), (104, "la\nla\nla\nla")]
+    expected |= dict(rows[-5:]) | {103: "", 104: "la\nla"}
+    found = {r.doc_id: r.text for r in drop_repeated_passages(docs(rows)).collect()}
+    assert found == expected
+
+
 def test_an_exact_copy_becomes_empty_but_a_repeated_row_stays(docs):
     text = "\n".join(" ".join(prose(i, 8)) for i in range(3)) + "\nlast"
-    found = drop_repeated_passages(docs([(1, text), (1, text), (2, text)], extra="_removed"), lines_per_chunk=1000).collect()
+    found = drop_repeated_passages(docs([(1, text), (1, text), (2, text)], extra="_removed")).collect()
     assert sorted((r.doc_id, r.text) for r in found) == [(1, text), (1, text), (2, "")]
 
 
