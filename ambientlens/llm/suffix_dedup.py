@@ -9,6 +9,10 @@ others are sorted by what follows, and again by what precedes, and neighbours of
 documents are compared and extended left and right.  Suffixes with equal surroundings count
 as one, so a passage copied very often is compared once.  Surroundings reach as far as
 the least length on both sides; overlapping matches are merged into whole passages.
+
+The nearest neighbours tell how far any other document agrees on either side, but the one
+that agrees best on both sides together may stand further off.  Where they leave that
+open, all windows of the least length around the suffix are compared by their digests.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
+from .hash_filter import keep_possible
 from .words import as_bytes, hashed_words, shingles
 
 _RUN = 8
@@ -107,7 +112,7 @@ def _equal_words(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _compare_neighbours(least_words: int):
-    """Over sorted surroundings: (key, left, right) for matches with the nearest ones of other documents."""
+    """Over sorted surroundings: (key, run, left, right), the words shared with the nearest ones of other documents."""
 
     def matches(batches):
         held, reported = None, 0
@@ -135,17 +140,50 @@ def _compare_neighbours(least_words: int):
             for partner in (starts[group[mine]] - 1, following, np.where(low[mine] < high[mine], mine, -1)):
                 ok = (partner >= 0) & (run[partner] == run[mine])
                 i, j = mine[ok], partner[ok]
-                left, right = _equal_words(before[i], before[j]), _equal_words(after[i], after[j])
-                long = left + right >= least_words
-                found.append((key[i][long], left[long], right[long]))
-            columns = [pa.array(np.concatenate(x).astype(t)) for x, t in zip(zip(*found, strict=True), (np.int64, np.int32, np.int32), strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "left", "right"])
+                found.append((key[i], run[i], _equal_words(before[i], before[j]), _equal_words(after[i], after[j])))
+            types = (np.int64, np.int64, np.int32, np.int32)
+            columns = [pa.array(np.concatenate(x).astype(t)) for x, t in zip(zip(*found, strict=True), types, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "run", "left", "right"])
             first = max(0, ready - 1)  # the last row before the unfinished group is still a neighbour
             held, reported = [x[first:].copy() for x in rows], ready - first
 
     return matches
 
 
+def _matches_further_off(suffixes: DataFrame, near: DataFrame, least_words: int) -> DataFrame:
+    """(key, left, right) for windows shared with another document, where the nearest ones do not settle it.
+
+    A window is told by how many of its words precede the suffix.  Another document can only
+    share those from ``low_left`` to ``high_left``.  If the nearest ones do not share all of them,
+    the windows of every suffix with the same run of words are compared.
+    """
+    reach = near.select(
+        "key", "run", "shared",
+        (F.lit(least_words) - F.array_max(F.transform("shared", lambda m: m["right"]))).alias("low_left"),
+        F.least(F.array_max(F.transform("shared", lambda m: m["left"])), F.lit(least_words - _RUN)).alias("high_left"),
+    ).where("low_left <= high_left")
+
+    def settled(left):
+        return F.exists("shared", lambda m: (m["left"] >= left) & (m["right"] >= F.lit(least_words) - left))
+
+    open_runs = reach.where(~F.forall(F.sequence("low_left", "high_left"), settled)).select("run").distinct().checkpoint()
+    wanted = keep_possible(reach, "run", open_runs).join(open_runs, "run").select("key", "low_left", "high_left").checkpoint()
+    around = (
+        keep_possible(suffixes, "key", wanted)
+        .join(wanted, "key")
+        .groupBy("key", "run", "before", "after", "low_left", "high_left")
+        .agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
+    )
+    before, after = F.expr("substring(before, 1, 4 * left)"), F.expr(f"substring(after, 1, 4 * ({least_words} - left))")
+    windows = (
+        around.withColumn("left", F.explode(F.sequence("low_left", "high_left")))
+        .select("key", "left", "low", "high", F.unhex(F.sha2(F.concat(F.col("left").cast("string").cast("binary"), before, after), 256)).alias("window"))
+        .checkpoint()
+    )
+    shared = windows.groupBy("window").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least < most")
+    return windows.join(shared.select("window").checkpoint(), "window").select("key", "left", (F.lit(least_words) - F.col("left")).alias("right"))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50) -> DataFrame:
     """(id, first_word, n_words) for each passage of at least ``least_words`` words that another document has too.
 
@@ -163,8 +201,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     compare = _compare_neighbours(least_words)
     matches = None
     for order in (("after", "before"), ("before", "after")):
-        found = around.sortWithinPartitions("run", *order, "low").mapInArrow(compare, "key long, left int, right int")
+        found = around.sortWithinPartitions("run", *order, "low").mapInArrow(compare, "key long, run long, left int, right int")
         matches = found if matches is None else matches.union(found)
+    near = matches.groupBy("key", "run").agg(F.collect_set(F.struct("left", "right")).alias("shared")).checkpoint()
+    matches = near.select("key", F.inline("shared")).where(F.col("left") + F.col("right") >= least_words)
+    matches = matches.union(_matches_further_off(suffixes, near, least_words))
     spans = (
         suffixes.select("doc", "at", "key")
         .join(matches.distinct(), "key")

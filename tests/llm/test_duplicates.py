@@ -114,6 +114,17 @@ def test_long_shared_passages_are_found_whole(docs):
     assert found == {i: (30 * i, 90) for i in range(1, 6)}
 
 
+def test_a_passage_is_found_among_many_that_share_only_a_part_of_it(docs):
+    rows, expected = [], set()
+    for group in range(12):
+        start, middle, end = (prose(1000 + 3 * group + k, n) for k, n in enumerate((10, 32, 10)))
+        for i, passage in enumerate([start + middle + end] * 2 + [start + middle] * 20 + [middle + end] * 20):
+            key = 100 * group + i
+            rows.append((key, " ".join(prose(5000 + key, 30) + passage + prose(9000 + key, 30))))
+            expected |= {(key, 30, 52)} if i < 2 else set()
+    assert {tuple(r) for r in repeated_passages(docs(rows)).collect()} == expected
+
+
 def test_copies_of_a_text_are_whole_passages(docs):
     text = " ".join(prose(3, 400))
     found = sorted(tuple(r) for r in repeated_passages(docs([(1, text), (2, text), (2, text), (None, None)])).collect())
