@@ -5,6 +5,8 @@ Random strings of any other form show in a byte-pair vocabulary: it has tokens o
 characters for what people write, but few for random characters, so a low number of
 characters for each token gives a random string away.  Strings without both letters
 and digits, digests of known lengths, UUIDs and identifiers made of readable parts are left out.
+A readable name or path before or after a random string does not hide it: the parts of a
+long string, and stretches of it, are tested too.
 """
 
 from __future__ import annotations
@@ -32,6 +34,11 @@ _UUID = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 _DIGEST = re.compile(r"[0-9A-Fa-f]+")
 #: Hexadecimal lengths of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512.
 _DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}
+#: A UUID or a digest within a longer string.
+_KNOWN = re.compile(rf"(?<![A-Za-z0-9])({_UUID.pattern}|{'|'.join(f'[0-9A-Fa-f]{{{n}}}' for n in sorted(_DIGEST_LENGTHS))})(?![A-Za-z0-9])")
+#: The least length of a random string.
+_LEAST = 20
+_PART = re.compile(rf"[A-Za-z0-9]{{{_LEAST},}}")
 #: Splits text for a byte-pair vocabulary stored as ranks.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -57,6 +64,32 @@ def is_random(text: str, encode, most_chars_per_token: float) -> bool:
     return len(text) / len(encode(text)) <= most_chars_per_token
 
 
+def random_stretches(text: str, encode, most_chars_per_token: float) -> list[tuple[int, int]]:
+    """(start, end) of what is random in a string: all of it, or else its random parts and stretches.
+
+    A part has no separators.  Windows of the least length are tested where no part is random,
+    and those that overlap are joined.
+    """
+    if is_random(text, encode, most_chars_per_token):
+        return [(0, len(text))]
+    if len(text) == _LEAST or text.isalpha() or _readable(text):
+        return []
+    found, start = [], 0
+    for known in [*_KNOWN.finditer(text), None]:
+        end = known.start() if known else len(text)
+        parts = [m.span() for m in _PART.finditer(text, start, end) if is_random(m[0], encode, most_chars_per_token)]
+        found += parts
+        for low, high in zip([start, *(b for _, b in parts)], [*(a for a, _ in parts), end], strict=True):
+            joined = []
+            for at in range(low, high - _LEAST + 1):
+                if is_random(text[at : at + _LEAST], encode, most_chars_per_token):
+                    first = joined.pop()[0] if joined and joined[-1][1] >= at else at
+                    joined.append((first, at + _LEAST))
+            found += joined
+        start = known.end() if known else end
+    return sorted(found)
+
+
 def find_secrets(text: str, encode, most_chars_per_token: float) -> list[tuple[int, int, int]]:
     """(start, kind's place in ``KINDS``, end) of every secret, sorted; ends are exclusive."""
     low = text.lower()
@@ -65,7 +98,8 @@ def find_secrets(text: str, encode, most_chars_per_token: float) -> list[tuple[i
         found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    found += [(m.start(), 3, m.end()) for m in _STRING.finditer(text) if is_random(m[0], encode, most_chars_per_token)]
+    for m in _STRING.finditer(text):
+        found += [(m.start() + a, 3, m.start() + b) for a, b in random_stretches(m[0], encode, most_chars_per_token)]
     return sorted(found)
 
 

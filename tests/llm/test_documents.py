@@ -39,6 +39,23 @@ def test_secrets_by_kind(docs):
     assert not any("order_line" in value or (kind == "random" and value == "0a" * 32) for kind, value in got)
 
 
+def test_readable_names_do_not_hide_random_strings(docs):
+    # Made-up random strings: none of them ever gave access to anything.
+    draw = random.Random(5)
+    names = ["production_database_connection_", "https-config/production/database/connection/", "productionDatabaseConnection"]
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    # A digit in the middle, as strings of letters alone are never reported.
+    secrets = ["".join([*draw.choices(signs, k=10), "7", *draw.choices(signs, k=9 + 4 * (i % 3))]) for i in range(60)]
+    rows = [(i, f"see {names[i // 3 % 3]}{secret} there") for i, secret in enumerate(secrets)]
+    rows += [(100, f"{names[1] * 3}{'0a' * 20}/readable_name_of_a_file"), (101, "production_database_connection_2024_settings")]
+    found = {r.doc_id: r.spans for r in secret_scan.scan_secrets(docs(rows), jobs.vocabulary("byte_bpe_50k.tiktoken")).collect()}
+    texts = dict(rows)
+    for i, secret in enumerate(secrets):
+        start = texts[i].index(secret)
+        assert any(s.kind == "random" and s.start < start + 20 and s.end >= start + 20 for s in found[i]), texts[i]
+    assert not any(s.kind == "random" for i in (100, 101) for s in found[i])
+
+
 def test_fingerprints_add_up(docs):
     a, b, both, swapped, none = fingerprints.fingerprints([b"one two\nthree", b"four five six", b"one two\nthree\nfour five six", b"four five six\n\nthree\none two", b""])
     rows = [x[None, :] for x in (a, b, both, swapped, none)]
