@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from . import compression_quality, decontaminate, fingerprints, jaccard_join, line_dedup, neighbours
-from . import secret_scan, sentencepiece_codec, sharding, suffix_dedup, token_files
+from . import compression_quality, decontaminate, filter_audit, fingerprints, jaccard_join, line_dedup, merkle_manifest
+from . import neighbours, secret_scan, sentencepiece_codec, sharding, simhash_index, suffix_dedup, token_files
 
 _SHARDS = 16
 
@@ -144,3 +144,53 @@ def sentencepiece_ids(spark: SparkSession, location: str) -> DataFrame:
     return sentencepiece_codec.encode_texts(
         _table(spark, location, "documents"), vocabulary("piece_bpe_32k.model"), round_trip=True
     )
+
+
+def filter_interactions(spark: SparkSession, location: str) -> DataFrame:
+    """What five text filters remove in every order, by language, and which good and toxic documents that costs.
+
+    A: under 200 words; B: fewer than half of the words distinct; C: over 3 % of characters in
+    A-Z; D: one of the characters ``#$%&*|``; E: a copy of a document with a smaller id.
+    """
+    text = F.coalesce("text", F.lit(""))
+    # Blanks at the ends would give an empty first or last word.
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    docs = _table(spark, location, "documents").select("doc_id", "lang", text.alias("text"), words.alias("words"))
+    facts = docs.select(
+        "doc_id", "lang", F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest"), F.size("words").alias("words"),
+        F.size(F.array_distinct("words")).alias("distinct_words"), F.char_length("text").alias("chars"),
+        F.char_length(F.regexp_replace("text", "[^A-Z]+", "")).alias("capitals"), F.col("text").rlike(r"[#$%&*|]").alias("symbols"),
+    )
+    marks = _table(spark, location, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    facts = filter_audit.mark_later_copies(facts, "doc_id", "digest").join(marks, "doc_id", "left")
+    failures = {
+        "A": F.col("words") < 200,
+        "B": 100 * F.col("distinct_words") < 50 * F.col("words"),
+        "C": 100 * F.col("capitals") > 3 * F.col("chars"),
+        "D": F.col("symbols"),
+        "E": F.col("later_copy"),
+    }
+    lost = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    return filter_audit.audit_filters(facts, F.col("lang"), failures, lost)
+
+
+def document_manifest(spark: SparkSession, location: str) -> DataFrame:
+    """The Merkle proof of each document, and whether it still holds once half of the texts lose their line breaks."""
+
+    def leaf(text: Column) -> Column:
+        return merkle_manifest.record_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    tampered = F.when(changed, leaf(F.translate("text", "\n", "")))
+    manifest = merkle_manifest.merkle_manifest(_table(spark, location, "documents"), leaf(F.col("text")), carry={"tampered": tampered})
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    folded = manifest.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"),
+        merkle_manifest.fold(F.coalesce("tampered", "leaf"), F.col("proof")).alias("folded_root"),
+    )
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def similar_fingerprints(spark: SparkSession, location: str) -> DataFrame:
+    """The SimHash of each document over three-word runs, and its group of at most three differing bits."""
+    return simhash_index.simhash_components(_table(spark, location, "documents"))
