@@ -9,11 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from .plans import adoption, closure, components, current_table, ingest, models, quality, reports, revenue
+from .plans import adoption, closure, comparison, components, current_table, event_log, ingest, loads, models, quality
+from .plans import reports, requests, restatement, revenue, unlinked_notes
 from .streaming import jobs as streaming
 
-_MODULES = (reports, components, adoption, closure, revenue, quality, models)
+_MODULES = (
+    reports, components, adoption, closure, revenue, quality, models, comparison, event_log, requests, restatement, unlinked_notes
+)
 _DIRECT = {
+    "apply_extract_loads": loads.apply_extract_loads,
     "ingest_encounter_extracts": ingest.ingest_encounter_extracts,
     "upsert_current_encounters": ingest.upsert_current_encounters,
     "ingest_note_evidence": ingest.ingest_note_evidence,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import expressions as X
 from ..operators import billing, graph, signals
-from ..sources.schema import ENCOUNTER_REFERENCES, KEYS, NOT_NULL, SCHEMAS
+from ..sources.schema import ENCOUNTER_REFERENCES, KEYS, NOT_NULL
 from .inputs import ReportInputs, as_job
 
 #: Long texts, compared by their digests.
@@ -65,7 +65,7 @@ def table_conformance(df: DataFrame, name: str) -> DataFrame:
 def schema_conformance_report(inputs: ReportInputs) -> DataFrame:
     """Per table and rule, the rows that break the declared promises."""
     out = None
-    for name in SCHEMAS:
+    for name in NOT_NULL:
         part = table_conformance(inputs.t.get(name), name)
         out = part if out is None else out.unionByName(part)
     return out
@@ -108,7 +108,7 @@ def duplicate_load_report(inputs: ReportInputs) -> DataFrame:
         first = df.columns[0]
         per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         row_counts = per_row.agg(
-            F.sum("_n").cast("bigint").alias("rows"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
             F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
             F.lit(None).cast("bigint").alias("distinct_keys"),
             F.lit(None).cast("bigint").alias("repeated_keys"),
@@ -119,7 +119,7 @@ def duplicate_load_report(inputs: ReportInputs) -> DataFrame:
             F.lit(None).cast("bigint").alias("rows"),
             F.lit(None).cast("bigint").alias("distinct_rows"),
             F.count(F.col(first)).cast("bigint").alias("distinct_keys"),
-            X.count_if(F.col(first).isNotNull() & (F.col("_n") > 1)).alias("repeated_keys"),
+            F.count(F.when(F.col(first).isNotNull() & (F.col("_n") > 1), 1)).alias("repeated_keys"),
         )
         measures = ["rows", "distinct_rows", "distinct_keys", "repeated_keys"]
         part = row_counts.unionByName(key_counts).agg(
@@ -136,11 +136,11 @@ def cpt_form(code) -> "F.Column":
     return (
         F.when(c.isNull(), F.lit("null"))
         .when(trimmed == "", F.lit("empty"))
-        .when((c != trimmed) & trimmed.rlike(r"^[0-9]+$"), F.lit("padded"))
-        .when(c.rlike(r"^0[0-9]*$"), F.lit("leading_zero"))
-        .when(c.rlike(r"^[0-9]+\.[0-9]+$"), F.lit("decimal"))
+        .when((c != trimmed) & trimmed.rlike(r"^[0-9]+\z"), F.lit("padded"))
+        .when(c.rlike(r"^0[0-9]*\z"), F.lit("leading_zero"))
+        .when(c.rlike(r"^[0-9]+\.[0-9]+\z"), F.lit("decimal"))
         .when(c.rlike(r"\p{L}"), F.lit("alphanumeric"))
-        .when(c.rlike(r"^[0-9]+$"), F.lit("digits"))
+        .when(c.rlike(r"^[0-9]+\z"), F.lit("digits"))
         .otherwise(F.lit("other"))
     )
 

@@ -14,13 +14,12 @@ written, so a job that stops between batches resumes after its last commit.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.cohort import latest_versions
+from .tables import path_exists
 
 BUCKET = "_bucket"
 SEQ = "_seq"
@@ -125,12 +124,3 @@ class KeyedTable:
         if batch_ids:
             rows = self.spark.createDataFrame([(str(batch_id),) for batch_id in batch_ids], "batch string")
             rows.coalesce(1).write.mode("append").json(self.log_path)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.removeprefix("file:"))
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)

@@ -118,6 +118,20 @@ SCHEMAS: dict[str, T.StructType] = {
         ("name", _S),
         ("type_code", _I),
     ),
+    "encounter_loads": _struct(
+        ("load_row_id", _L),
+        ("load_id", _L),
+        ("encounter_id", _L),
+        ("extract_time", _TS),
+    ),
+    "report_requests": _struct(
+        ("request_id", _L),
+        ("start_date", _D),
+        ("end_date", _D),
+        ("encounter_type_codes", T.ArrayType(_I)),
+        ("visit_type_ids", T.ArrayType(_S)),
+        ("provider_ids", T.ArrayType(_S)),
+    ),
 }
 
 # Columns that identify one row of each table.

@@ -51,6 +51,16 @@ def read_table(spark: SparkSession, path: str, name: str, schema: T.StructType |
     return df.select(*[f.name for f in declared.fields])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever storage the session reaches."""
+    if "://" not in path or path.startswith("file:"):
+        return os.path.exists(path.removeprefix("file:"))
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
 class Tables:
     """Lazily loaded input tables under one location.
 
@@ -88,5 +98,4 @@ class Tables:
         return other
 
     def exists(self, name: str) -> bool:
-        path = table_path(self.location, name)
-        return "://" in path or os.path.exists(path)
+        return path_exists(self.spark, table_path(self.location, name))
