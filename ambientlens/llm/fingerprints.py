@@ -5,7 +5,7 @@ each part modulo a power of two.  The order of paragraphs does not matter, and o
 inserted or deleted by adding or subtracting its vector.  The vector has two parts:
 
 *   four 64-bit lanes of a cryptographic digest, which make different multisets differ;
-*   128 signed 16-bit lanes that count pairs of neighbouring words, each in the lane and
+*   128 signed 32-bit lanes that count pairs of neighbouring words, each in the lane and
     with the sign its hash says, so the angle between two fingerprints estimates how much
     of their wording documents share.
 """
@@ -27,8 +27,8 @@ _START = np.uint64(0x5DEECE66D)
 
 
 def fingerprints(texts: list[bytes]) -> np.ndarray:
-    """One row of bytes for each text: 32 of the digest lanes, then 256 of the wording lanes."""
-    out = np.zeros((len(texts), 32 + 2 * _LANES), dtype=np.uint8)
+    """One row of bytes for each text: 32 of the digest lanes, then 512 of the wording lanes."""
+    out = np.zeros((len(texts), 32 + 4 * _LANES), dtype=np.uint8)
     for i, (text, (words, starts, _)) in enumerate(zip(texts, hashed_words(texts), strict=True)):
         paragraphs = [part for part in text.split(b"\n") if part]
         digests = b"".join(hashlib.blake2b(part, digest_size=32).digest() for part in paragraphs)
@@ -41,13 +41,13 @@ def fingerprints(texts: list[bytes]) -> np.ndarray:
             pairs = mix(mix(before) + words)
             signs = 1.0 - 2.0 * (pairs >> np.uint64(63)).astype(np.float64)
             counts = np.bincount((pairs & np.uint64(_LANES - 1)).astype(np.int64), signs, _LANES)
-            out[i, 32:] = counts.astype(np.int64).astype("<u2").view(np.uint8)
+            out[i, 32:] = counts.astype(np.int64).astype("<u4").view(np.uint8)
     return out
 
 
 def _lanes(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     prints = np.ascontiguousarray(prints)
-    return prints[:, :32].copy().view("<u8"), prints[:, 32:].copy().view("<u2")
+    return prints[:, :32].copy().view("<u8"), prints[:, 32:].copy().view("<u4")
 
 
 def insert(prints: np.ndarray, more: np.ndarray) -> np.ndarray:
@@ -62,14 +62,14 @@ def delete(prints: np.ndarray, less: np.ndarray) -> np.ndarray:
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """From 0 to 1, row by row: 1 for equal fingerprints, else the cosine of the wording lanes, 0 if negative."""
-    x, y = (_lanes(side)[1].view("<i2").astype(np.float64) for side in (a, b))
+    x, y = (_lanes(side)[1].view("<i4").astype(np.float64) for side in (a, b))
     norms = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
     cosine = np.divide((x * y).sum(axis=1), norms, out=np.zeros(len(x)), where=norms > 0)
     return np.where((a == b).all(axis=1), 1.0, np.clip(cosine, 0.0, 1.0))
 
 
 def document_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, fingerprint) for every row, as 288 bytes.
+    """(id, fingerprint) for every row, as 544 bytes.
 
     Paragraphs are lines, empty ones do not count, and NULL counts as an empty text, whose
     fingerprint is all zero.  Equal texts have equal fingerprints, and so have texts with

@@ -20,7 +20,8 @@ def map_with_next(docs: DataFrame, id_col: str, text_col: str, function, schema)
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.approxQuantile(id_col, [i / parts for i in range(1, parts)], 0.1 / parts)
-    bucket = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="_at", outputCol="_range", handleInvalid="keep")
+    # Without any id there is no cut, but there have to be two ranges.
+    bucket = Bucketizer(splits=[-math.inf, *(sorted(set(cuts)) or [0.0]), math.inf], inputCol="_at", outputCol="_range", handleInvalid="keep")
     rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text"))
     rows = bucket.transform(rows.withColumn("_at", F.col("_id").cast("double")))
     # Ranges are numbered downwards, as the rows are read; the one of NULL ids is the last.
@@ -51,5 +52,5 @@ def map_with_next(docs: DataFrame, id_col: str, text_col: str, function, schema)
                 yield function(pa.array(ids, batch.column(1).type), texts, following)
 
     order = ["_range", "_copy", F.col("_id").desc_nulls_last(), "_digest"]
-    ordered = rows.unionByName(copies).repartition(parts, "_range").sortWithinPartitions(*order)
+    ordered = rows.unionByName(copies).repartitionById(parts + 1, F.pmod("_range", F.lit(parts + 1))).sortWithinPartitions(*order)
     return ordered.select("_range", "_id", "_text", "_copy").mapInArrow(walk, schema)

@@ -92,6 +92,9 @@ def test_every_row_meets_the_next(docs):
     assert [r.next for r in map_with_next(docs([(1, "alone")]), "doc_id", "text", pair, schema).collect()] == ["alone"]
     odd = map_with_next(docs([(None, None), (None, "b"), (4, "c"), (4, "c")]), "doc_id", "text", pair, schema).collect()
     assert Counter(r.text for r in odd) == Counter(r.next for r in odd) == Counter(["", "b", "c", "c"])
+    unnamed = map_with_next(docs([(None, "a"), (None, "b")]), "doc_id", "text", pair, schema).collect()
+    assert {(r.text, r.next) for r in unnamed} == {("a", "b"), ("b", "a")}
+    assert map_with_next(docs([]), "doc_id", "text", pair, schema).collect() == []
 
 
 def test_a_new_shard_takes_rows_only_into_itself(spark):
@@ -162,6 +165,21 @@ def test_token_files_hold_every_document_in_order(docs, spark, scratch):
     assert token_files.write_token_files(docs([]), definition, f"{scratch}/none").collect() == []
 
 
+@pytest.mark.parametrize("special_tokens", [False, True])
+def test_cached_ids_equal_those_of_whole_texts(special_tokens):
+    with open(jobs.vocabulary("byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    draw = random.Random(2)
+    pieces = ["word", "Ünï", "12", "it's", "", " ", "\n", "a\nb", "\t", "<|endoftext|>", "x<|endoftext|>y", "...", "日本", "\u2003", "Ġ"]
+    texts = ["", " ", "<|endoftext|>"] + [" ".join(draw.choices(pieces, k=draw.randrange(1, 9))) for _ in range(3000)]
+    tokenizer = token_files.load_tokenizer(definition, special_tokens)
+    cache = token_files.byte_level_cache(definition, special_tokens)
+    for _ in range(2):  # the second time all words are known
+        for text, ids in zip(texts, cache.encode(texts), strict=True):
+            assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    assert (50256 in cache.encode(["<|endoftext|>"])[0].tolist()) == special_tokens
+
+
 def test_sentencepiece_parity_and_round_trip(docs):
     import sentencepiece
 

@@ -6,11 +6,12 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ambientlens.llm import jaccard_join
 from ambientlens.llm.decontaminate import benchmark_overlap, drop_contaminated
 from ambientlens.llm.jaccard_join import jaccard_components, one_per_component
-from ambientlens.llm.line_dedup import drop_repeated_passages
+from ambientlens.llm.line_dedup import drop_repeated_passages, line_chunks
 from ambientlens.llm.suffix_dedup import repeated_passages
 from document_tables import docs  # a fixture
 
@@ -56,7 +57,7 @@ def test_components_equal_those_of_all_pairs(docs, monkeypatch, limits):
     rows += [(100 + i, " ".join(prose(i + 2, 20 + i))) for i in range(30)]
     rows += [(200 + i, " ".join(prose(i + 2, 20 + i)).upper()) for i in range(30)]
     rows += [row for row in ODD if row[0] is not None]
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_components(docs(rows), shingle_words=4, share=(85, 100)).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_components(docs(rows, extra="component"), shingle_words=4, share=(85, 100)).collect()}
     assert found == components(dict(rows), 4, 85, 100)
 
 
@@ -69,6 +70,41 @@ def test_one_document_of_each_component_stays(docs):
     assert ids == [3, 9]
 
 
+def test_rows_without_an_id_or_with_an_id_of_another_text_are_near_duplicates_too(docs):
+    text, other = " ".join(prose(1, 80)), " ".join(prose(2, 80))
+    rows = [(5, text), (None, text + " end"), (None, "unlike the others in every word"), (5, text + " more"), (7, other), (7, text)]
+    table = docs(rows, extra="row_key")
+    found = one_per_component(table, jaccard_components(table)).collect()
+    kept = sorted((r.doc_id or 0, r.text) for r in found)
+    assert len(kept) == 3 and kept[0] == (0, rows[2][1]) and kept[2] == (7, other)
+    assert kept[1][0] == 5 and kept[1][1] in (text, text + " more")
+
+
+def test_chunks_of_equal_lines_are_cut_alike_after_an_insertion(spark):
+    lines = [" ".join(prose(i, 6)) for i in range(60)]
+    texts = ["\n".join(lines), "\n".join(["put before", *lines[:30], "put between", *lines[30:]])]
+    found = spark.createDataFrame([(text,) for text in texts], "text string").select(line_chunks(F.col("text"), 3).alias("chunks")).collect()
+    one, two = ([chunk.text for chunk in row.chunks] for row in found)
+    assert ["\n".join(one), "\n".join(two)] == texts
+    assert len(set(one) & set(two)) >= len(one) - 4 and max(map(len, one)) < len(texts[0]) / 3
+    assert [(row.chunks[0].at, row.chunks[-1].end) for row in found] == [(1, 60), (1, 62)]
+
+
+def test_no_repeated_pair_of_lines_is_left_and_every_line_stands_somewhere(docs):
+    draw = random.Random(8)
+    passages = [[" ".join(prose(100 * i + k, 5)) for k in range(2 + i % 9)] for i in range(12)]
+    rows = []
+    for key in range(80):
+        lines = []
+        for n in range(draw.randrange(1, 5)):
+            lines += draw.choice(passages) + [f"own {key} {n}"]
+        rows.append((key, "\n".join(lines)))
+    found = {r.doc_id: r.text.split("\n") for r in drop_repeated_passages(docs(rows)).collect()}
+    pairs = [pair for lines in found.values() for pair in zip(lines, lines[1:], strict=False)]
+    assert len(pairs) == len(set(pairs))
+    assert {line for lines in found.values() for line in lines if line} == {line for _, text in rows for line in text.split("\n")}
+
+
 def test_repeated_lines_are_removed_wherever_they_stand(docs):
     shared = [" ".join(prose(i, 8)) for i in range(40)]
     first = [" ".join(prose(100 + i, 8)) for i in range(10)]
