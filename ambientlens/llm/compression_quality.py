@@ -144,10 +144,9 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text", least: float = 0.5) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text scores at least ``least``."""
 
-    def choose(batches):
-        for batch in batches:
-            texts = [t or b"" for t in batch.column(text_col).cast(pa.binary()).to_pylist()]
-            good = _probability(text_features(texts, model.good, model.bad), model.weights) >= least
-            yield batch.filter(pa.array(good, pa.bool_()))
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
+        found = text_features([t or b"" for t in texts.cast(pa.binary()).to_pylist()], model.good, model.bad)
+        return pa.array(_probability(found, model.weights) >= least, pa.bool_())
 
-    return docs.mapInArrow(choose, docs.schema)
+    return docs.where(good(text_col))

@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from ..operators.graph import connected_components
 from ..session import checkpoint_dir
+from .arrow_batches import small_batches
 from .hash_filter import keep_possible
 from .words import as_bytes, hashed_words, shingles
 
@@ -47,7 +48,9 @@ _MIN_SIGNATURE_BITS = 256
 _PAIRS_PER_ROUND = 50_000_000
 #: Nodes of a tile up to which its pairs are listed; larger tiles are compared in blocks.
 _LISTED_NODES = 64
+#: Most nodes of a block, and most bytes of their sets, on average over the blocks of a tile.
 _BLOCK_NODES = 500
+_BLOCK_BYTES = 4_000_000
 
 
 def _sets(column, size: int) -> Iterator[np.ndarray]:
@@ -79,28 +82,37 @@ def _differing_bits(a: bytes, b: bytes) -> int:
     return (x ^ int.from_bytes(b, "little")).bit_count()
 
 
+def _row_key(id_col: str, text_col: str):
+    """A digest of a row's id and text, by which rows with equal or missing ids are told apart."""
+    parts = (F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("-")) for c in (id_col, text_col))
+    return F.md5(F.concat_ws(" ", *parts).cast("binary")).alias("row_key")
+
+
 def document_nodes(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> tuple[DataFrame, DataFrame]:
-    """(id, n_shingles, node) for every row, and (block, seen): how often n-grams of each bucket occur."""
+    """(id, row_key, n_shingles, node) for every row, and (block, seen): how often n-grams of each bucket occur."""
     id_type = docs.schema[id_col].dataType
 
     def profile(batches):
         counts = np.zeros(_BUCKETS, dtype=np.int64)
         for batch in batches:
             sizes, nodes = [], []
-            for members in _sets(batch.column(1), shingle_words):
+            for members in _sets(batch.column(2), shingle_words):
                 np.add.at(counts, (members >> np.uint64(46)).astype(np.int64), 1)
                 sizes.append(len(members))
                 nodes.append(_node(members) if len(members) else None)
             none = [pa.nulls(len(sizes), kind) for kind in (pa.int64(), pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), *none], names)
+            found = [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *found, *none], names)
         blocks = counts.reshape(-1, _BLOCK)
         none = pa.nulls(len(blocks), pa.int64())
         seen = pa.array([block.tobytes() for block in blocks], pa.binary())
-        yield pa.RecordBatch.from_arrays([none.cast(id_arrow), none, none, pa.array(np.arange(len(blocks))), seen], names)
+        empty = [none.cast(id_arrow), none.cast(pa.string()), none, none]
+        yield pa.RecordBatch.from_arrays([*empty, pa.array(np.arange(len(blocks))), seen], names)
 
     from pyspark.sql.pandas.types import to_arrow_type
 
     id_arrow = to_arrow_type(id_type)
+
     def add_up(batches):
         total: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -108,13 +120,13 @@ def document_nodes(docs: DataFrame, id_col: str, text_col: str, shingle_words: i
                 total[block] = total.get(block, 0) + np.frombuffer(seen, np.int64)
         yield pa.RecordBatch.from_pydict({"block": [*total], "seen": [x.tobytes() for x in total.values()]}, block_schema)
 
-    names = [id_col, "n_shingles", "node", "block", "seen"]
+    names = [id_col, "row_key", "n_shingles", "node", "block", "seen"]
     block_schema = pa.schema([("block", pa.int64()), ("seen", pa.binary())])
-    schema = T.StructType([T.StructField(id_col, id_type)] + [T.StructField(n, T.LongType()) for n in names[1:4]])
-    schema = schema.add("seen", T.BinaryType())
-    both = docs.select(id_col, text_col).mapInArrow(profile, schema).checkpoint()
+    schema = T.StructType([T.StructField(id_col, id_type)]).add("row_key", "string")
+    schema = T.StructType(schema.fields + [T.StructField(n, T.LongType()) for n in names[2:5]]).add("seen", T.BinaryType())
+    both = docs.select(id_col, _row_key(id_col, text_col), text_col).mapInArrow(profile, schema).checkpoint()
     return (
-        both.where("block IS NULL").select(id_col, "n_shingles", "node"),
+        both.where("block IS NULL").select(id_col, "row_key", "n_shingles", "node"),
         both.where("block IS NOT NULL").select("block", "seen").repartition("block").mapInArrow(add_up, "block long, seen binary"),
     )
 
@@ -241,8 +253,10 @@ def _linked_in_blocks(tiles: DataFrame, sets: DataFrame, share: tuple[int, int])
         members = [np.frombuffer(x, np.uint64) for x in table.column("packed").to_pylist()]
         n = np.array([len(x) for x in members])
         bits = max(_MIN_SIGNATURE_BITS, 1 << int(n.max() // 2).bit_length())
-        odd = [np.bincount((x & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1 for x in members]
-        signatures = np.packbits(np.array(odd, dtype=np.uint8), axis=1).view(np.uint64)
+        signatures = np.empty((len(members), bits // 8), dtype=np.uint8)
+        for i, x in enumerate(members):
+            signatures[i] = np.packbits((np.bincount((x & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(np.uint8))
+        signatures = signatures.view(np.uint64)
         found = []
         for i in range(len(nodes) - 1):
             rest = np.flatnonzero(label[i + 1 :] != label[i]) + i + 1
@@ -257,7 +271,7 @@ def _linked_in_blocks(tiles: DataFrame, sets: DataFrame, share: tuple[int, int])
         a, b = zip(*found, strict=True) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    blocks = F.ceil(F.col("all") / _BLOCK_NODES).cast("int")
+    blocks = F.ceil(F.greatest(F.col("all") / _BLOCK_NODES, 8 * F.col("members") / _BLOCK_BYTES)).cast("int")
     dealt = tiles.select("gram", "node", "component", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("own"), blocks.alias("blocks"))
     dealt = dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     meeting = dealt.select("gram", "node", "component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
@@ -286,16 +300,28 @@ def jaccard_components(
     shingle_words: int = 5,
     share: tuple[int, int] = (8, 10),
 ) -> DataFrame:
-    """(id, n_shingles, component_id) for every row of ``docs``.
+    """(id, n_shingles, component_id, component, row_key) for every row of ``docs``.
 
     ``share`` is the least similarity as a fraction.  ``component_id`` is the
     smallest id reachable through links, the row's own included.  NULL and empty
     texts have no n-grams and link with nothing; a text of fewer than
     ``shingle_words`` words is one n-gram.  Repeated rows link with each other and
     each gives a row.  Rows with a NULL id take part and never name a component,
-    unless no member has an id.  Other columns are ignored.
+    unless no member has an id.  ``component`` numbers components (NULL without n-grams), and
+    ``row_key`` is a digest of id and text.  Other columns are ignored.
     """
     checkpoint_dir(docs.sparkSession)
+    with small_batches(docs.sparkSession):
+        rows, labels = _labelled(docs, id_col, text_col, shingle_words, share)
+    grouped = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    first = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min(id_col).alias("component_id"))
+    return grouped.join(first, "component", "left").select(
+        id_col, "n_shingles", F.coalesce("component_id", id_col).alias("component_id"), "component", "row_key"
+    )
+
+
+def _labelled(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, share: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
+    """The rows with their nodes, and (node, component) for every node that may have links."""
     rows, rarity = document_nodes(docs, id_col, text_col, shingle_words)
     postings = _postings(docs, text_col, shingle_words, rarity, share).repartition("gram").sortWithinPartitions("gram", "node")
     postings = postings.mapInArrow(_keep_shared, postings.schema).checkpoint()
@@ -341,21 +367,18 @@ def jaccard_components(
         sets = fetch(np.ndarray.tobytes, near.select("a"), near.select("b"), large.select("node"))
         found = _linked(near, sets, share).union(_linked_in_blocks(large, sets, share)).distinct().checkpoint()
         labels = _components(nodes, found if links is None else links.union(found))
-    grouped = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    first = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min(id_col).alias("component_id"))
-    return grouped.join(first, "component", "left").select(
-        id_col, "n_shingles", F.coalesce("component_id", id_col).alias("component_id")
-    )
+    return rows, labels
 
 
 def _mixed_tiles(postings: DataFrame, labels: DataFrame) -> tuple[DataFrame, int]:
     """Postings of n-grams that occur in different components, and how many pairs of these there are."""
     named = postings.join(labels, "node")
-    sizes = named.groupBy("gram", "component").agg(F.count("*").alias("k"))
-    mixed = sizes.groupBy("gram").agg(F.sum("k").alias("all"), F.sum(F.col("k") * F.col("k")).alias("same"))
+    sizes = named.groupBy("gram", "component").agg(F.count("*").alias("k"), F.sum("n").alias("members"))
+    same = F.sum(F.col("k") * F.col("k")).alias("same")
+    mixed = sizes.groupBy("gram").agg(F.sum("k").alias("all"), same, F.sum("members").alias("members"))
     mixed = mixed.where("all * all > same").checkpoint()
     pairs = mixed.agg(F.sum((F.col("all") * F.col("all") - F.col("same")) / 2)).first()[0]
-    return named.join(mixed.select("gram", "all"), "gram").checkpoint(), int(pairs or 0)
+    return named.join(mixed.select("gram", "all", "members"), "gram").checkpoint(), int(pairs or 0)
 
 
 def _anchor_pairs(named: DataFrame, share: tuple[int, int], round_no: int) -> DataFrame:
@@ -387,7 +410,13 @@ def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def one_per_component(docs: DataFrame, components: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that name their component, with all their columns; of equal rows, one."""
-    named = components.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_kept")).distinct()
-    kept = docs.join(named, docs[id_col].eqNullSafe(named["_kept"]), "left_semi")
-    return kept.dropDuplicates([id_col, text_col])
+    """One row of ``docs`` for each component, and every row without n-grams, with all their columns.
+
+    The row with the smallest id stays, NULL last, and of rows with that id the one with the smallest
+    digest.  Of rows equal in id and text one stays.
+    """
+    order = F.struct(F.col(id_col).isNull(), id_col, "row_key")
+    linked = components.where("component IS NOT NULL").groupBy("component").agg(F.min(order)["row_key"].alias("row_key"))
+    kept = linked.select("row_key").union(components.where("component IS NULL").select("row_key")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), _row_key(id_col, text_col))
+    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("_row.*")

@@ -89,7 +89,8 @@ def edited_document_fingerprints(spark: SparkSession, location: str) -> DataFram
 def near_duplicate_components(spark: SparkSession, location: str) -> DataFrame:
     """The near-duplicate component of each document: 85 % of distinct four-word shingles in common."""
     docs = _table(spark, location, "documents")
-    return jaccard_join.jaccard_components(docs, shingle_words=4, share=(85, 100))
+    found = jaccard_join.jaccard_components(docs, shingle_words=4, share=(85, 100))
+    return found.select("doc_id", "n_shingles", "component_id")
 
 
 def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
@@ -134,7 +135,7 @@ def document_token_ids(spark: SparkSession, location: str) -> DataFrame:
     docs = _table(spark, location, "documents")
     folder = work_dir(spark, "token_files")
     with open(vocabulary("byte_bpe_50k.json"), encoding="utf-8") as definition:
-        files = token_files.write_token_files(docs, definition.read(), folder)
+        files = token_files.write_token_files(docs, definition.read(), folder, special_tokens=True)
     found = token_files.read_token_files(spark, folder, files, docs.schema["doc_id"].dataType)
     return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 

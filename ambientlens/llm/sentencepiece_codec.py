@@ -118,7 +118,7 @@ def load_codec(model: bytes) -> Codec:
         by_word = rules.add_dummy_prefix and rules.escape_whitespaces and not inner and not rules.precompiled_charsmap
         by_word = by_word and not rules.remove_extra_whitespaces and "BPE" in type(tokenizer.model).__name__
         # A word after a space is encoded like a text of its own: both begin with the marker.
-        _CODECS[key] = Codec(tokenizer, WordCache(checked, begins, "", MARKER, "<u4") if by_word else None, checked)
+        _CODECS[key] = Codec(tokenizer, WordCache(checked, begins, "", MARKER, "<u4", 300_000) if by_word else None, checked)
     return _CODECS[key]
 
 

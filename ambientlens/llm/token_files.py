@@ -22,31 +22,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .arrow_batches import small_batches
 from .word_cache import WordCache
 from .words import with_id_type
 
 _SEQUENCES_PER_BATCH = 512
 #: How byte-level vocabularies write a space.
 _SPACE = "Ġ"
-_CACHE: dict[int, WordCache] = {}
+_CACHE: dict[tuple, WordCache] = {}
 
 
-def load_tokenizer(definition: str):
-    """A tokenizer of the ``tokenizers`` library; special tokens' names in a text are ordinary text."""
+def load_tokenizer(definition: str, special_tokens: bool = False):
+    """A tokenizer of the ``tokenizers`` library.
+
+    The name of a special token in a text is ordinary text, or with ``special_tokens`` that token.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special_tokens
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
 
 
-def byte_level_cache(definition: str) -> WordCache:
+def byte_level_cache(definition: str, special_tokens: bool = False) -> WordCache:
     """Encodes with a byte-level BPE tokenizer that keeps a word's space with the word."""
-    key = hash(definition)
+    key = hash(definition), special_tokens
     if key not in _CACHE:
-        tokenizer = load_tokenizer(definition)
+        tokenizer = load_tokenizer(definition, special_tokens)
 
         def encode(texts):
             return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -54,7 +58,7 @@ def byte_level_cache(definition: str) -> WordCache:
         vocabulary = tokenizer.get_vocab()
         begins = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         begins[[number for token, number in vocabulary.items() if token.startswith(_SPACE)]] = True
-        _CACHE[key] = WordCache(encode, begins, " ", " ", "<u2" if len(begins) <= 1 << 16 else "<u4")
+        _CACHE[key] = WordCache(encode, begins, " ", " ", "<u2" if len(begins) <= 1 << 16 else "<u4", 900_000)
     return _CACHE[key]
 
 
@@ -103,18 +107,20 @@ def write_token_files(
     text_col: str = "text",
     end_id: int = 0,
     sequence_length: int = 2048,
+    special_tokens: bool = False,
 ) -> DataFrame:
     """Write all documents under ``folder`` and return (file, tokens) in the files' order.
 
     Ids ascend through the files, NULL first; rows with equal ids follow each other in
     the order of their texts.  NULL texts count as empty: they are their end id alone.
-    ``tokenizer_definition`` is the tokenizer's JSON text.  ``folder`` must be new and
+    ``tokenizer_definition`` is the tokenizer's JSON text.  With ``special_tokens`` the name of a special
+    token in a text becomes that token, else ordinary ones.  ``folder`` must be new and
     shared by the cluster.  Ids take two bytes where the vocabulary allows.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_definition)
 
     def write(batches):
-        cache = byte_level_cache(definition.value)
+        cache = byte_level_cache(definition.value, special_tokens)
         fs, root = _filesystem(folder)
         fs.create_dir(root)
         name, own = f"{TaskContext.get().partitionId():06d}", uuid.uuid4().hex
@@ -146,7 +152,8 @@ def write_token_files(
 
     ordered = docs.select(id_col, text_col).repartitionByRange(F.col(id_col).asc_nulls_first())
     files = ordered.sortWithinPartitions(F.col(id_col).asc_nulls_first(), text_col).mapInArrow(write, "file string, tokens long")
-    return files.checkpoint()
+    with small_batches(docs.sparkSession, "8m"):
+        return files.checkpoint()
 
 
 def read_token_files(spark: SparkSession, folder: str, files: DataFrame, id_type: T.DataType, id_col: str = "doc_id") -> DataFrame:

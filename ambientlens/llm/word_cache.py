@@ -12,13 +12,13 @@ from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Parts remembered in one process before it starts afresh, which bounds its memory.
-_MOST_PARTS = 1_200_000
 #: New parts encoded as one text.
 _PARTS_TOGETHER = 200
 #: Characters of the texts encoded in one go.
-_GROUP_CHARS = 1_000_000
+_GROUP_CHARS = 4_000_000
 
 
 class WordCache:
@@ -28,9 +28,11 @@ class WordCache:
     parts and cut apart again where an id begins with a space, which ``begins`` says for every
     id; ``lead`` stands before the first.  Texts with other spacing (at an end, beside another
     blank, or with a ``marker`` that the vocabulary takes for a space) are encoded whole.
+    A process starts afresh after ``most_parts`` parts, at about 200 bytes each.
     """
 
-    def __init__(self, encode_texts: Callable, begins: np.ndarray, lead: str, marker: str, dtype: str):
+    def __init__(self, encode_texts: Callable, begins: np.ndarray, lead: str, marker: str, dtype: str, most_parts: int):
+        self._most_parts = most_parts
         self._encode_texts, self._begins, self._lead, self._marker = encode_texts, begins, lead, marker
         self.dtype = np.dtype(dtype)
         self._known: dict[str, bytes | None] = {}
@@ -48,25 +50,35 @@ class WordCache:
         return out
 
     def _encode_group(self, texts: list[str]) -> list[np.ndarray]:
-        split = [text.split(" ") for text in texts]
-        if len(self._known) > _MOST_PARTS:
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        coded = split.values.dictionary_encode()  # each different part once
+        parts = coded.dictionary.to_pylist()
+        self._learn(parts)
+        ids = pa.array(map(self._known.__getitem__, parts), pa.binary(), size=len(parts)).take(coded.indices)
+        bounds = split.offsets.to_numpy()
+        places = np.frombuffer(ids.buffers()[1], dtype=np.int32)[bounds[0] :]
+        data = memoryview(ids.buffers()[2] or b"")
+        firsts = [text.partition(" ")[0] for text in texts]
+        unknown = np.append(0, np.cumsum(ids.is_null().to_numpy(zero_copy_only=False)))
+        starts, ends = bounds[:-1] + 1, bounds[1:]  # the first part has no space before it
+        more = ends > starts
+        odd = more & (unknown[ends] > unknown[np.minimum(starts, ends)])
+        for i in np.flatnonzero(more).tolist():
+            first = firsts[i]
+            odd[i] |= not first or first[-1].isspace() or self._marker in first
+        whole = [text if strange else first for text, first, strange in zip(texts, firsts, odd.tolist(), strict=True)]
+        cuts = zip(places[starts].tolist(), places[ends].tolist(), (more & ~odd).tolist(), strict=True)
+        joined = (self._pack(start) + data[a:b] if rest else self._pack(start) for start, (a, b, rest) in zip(self._encode_texts(whole), cuts, strict=True))
+        return [np.frombuffer(x, dtype=self.dtype) for x in joined]
+
+    def _learn(self, parts: list[str]) -> None:
+        """Encode the parts that are new; those that cannot stand alone are known as None."""
+        if len(self._known) > self._most_parts:
             self._known.clear()
-        new = set().union(*(parts[1:] for parts in split)).difference(self._known)
+        new = [part for part in parts if part not in self._known]
         plain = [part for part in new if part and not part[0].isspace() and not part[-1].isspace() and self._marker not in part]
         self._known.update(dict.fromkeys(new))
         self._known.update(zip(plain, self._encode_parts(plain), strict=True))
-        firsts = [parts[0] for parts in split]
-        odd = set()
-        found = []
-        for i, parts in enumerate(split):
-            ids = list(map(self._known.__getitem__, parts[1:]))
-            if ids and (None in ids or not firsts[i] or firsts[i][-1].isspace() or self._marker in firsts[i]):
-                odd.add(i)
-            found.append(ids)
-        whole = [texts[i] if i in odd else firsts[i] for i in range(len(texts))]
-        starts = map(self._pack, self._encode_texts(whole))
-        joined = (start if i in odd else b"".join([start, *found[i]]) for i, start in enumerate(starts))
-        return [np.frombuffer(ids, dtype=self.dtype) for ids in joined]
 
     def _encode_parts(self, parts: list[str]) -> Iterator[bytes]:
         """The ids of each part, which stands after a space."""

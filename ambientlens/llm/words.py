@@ -14,7 +14,7 @@ import numpy as np
 #: Blanks between words: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = b" \t\n\x0b\x0c\r"
 #: Bytes hashed in one go; bounds the temporary arrays unless one text is longer.
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 18
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
