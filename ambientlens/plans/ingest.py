@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 
 from ..config import ReportConfig, resolve
 from ..operators.billing import distinct_transactions
-from ..operators.cohort import latest_versions
 from ..session import work_dir
-from ..sources.keyed_table import KeyedTable, path_exists
 from ..sources.schema import KEYS, SCHEMAS
-from ..sources.tables import Tables
+from ..sources.tables import Tables, path_exists
+from ..streaming.jobs import stream_encounters_into, stream_evidence_into
 from .inputs import ReportInputs
 
 ENCOUNTER_REQUIRED = ("encounter_id", "contact_date", "extract_time")
@@ -42,26 +41,6 @@ def _append_new(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def period_batches(df: DataFrame, time_col: str, grain: str) -> list[tuple[str, object]]:
-    """``(batch_id, condition)`` per ``grain`` period of ``time_col`` present in ``df``, in time order.
-
-    Only the period starts reach the driver (one value per batch).  Each
-    condition is a range on the raw time column, from the period's start to
-    the next present period's start, so it is pushed down to the Parquet scan
-    and a batch reads only the row groups of its own period.  Rows without a
-    time belong to no batch.
-    """
-    period = F.date_trunc(grain, F.col(time_col).cast("timestamp")).cast("date")
-    starts = sorted(r[0] for r in df.select(period).distinct().collect() if r[0] is not None)
-    batches = []
-    for i, start in enumerate(starts):
-        cond = F.col(time_col) >= F.lit(start).cast("timestamp")
-        if i + 1 < len(starts):
-            cond = cond & (F.col(time_col) < F.lit(starts[i + 1]).cast("timestamp"))
-        batches.append((start.isoformat(), cond))
-    return batches
-
-
 def _output(spark: SparkSession, output: str | None, job: str) -> str:
     return (output or work_dir(spark, job)).rstrip("/")
 
@@ -118,30 +97,13 @@ def ingest_encounter_extracts(spark: SparkSession, location: str, output: str |
     return spark.read.schema(batch.schema).parquet(history_path).select(*columns)
 
 
-def upsert_current_encounters(
-    spark: SparkSession, location: str, output: str | None = None, batch_grain: str = "quarter", buckets: int = 16
-) -> DataFrame:
-    """Merge encounter extracts that were not merged yet into the keyed current table.
+def upsert_current_encounters(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Merge encounter extracts that arrived since the last run and return the current encounters.
 
-    The table remembers which input files it has taken in, by path, length
-    and modification time, so late rows of any period are merged when their
-    file arrives.  New files are merged in periods of ``batch_grain`` (latest
-    ``extract_time`` per encounter wins) and recorded when all of them are in; a
-    stopped job merges them again, which changes nothing.
+    Files are taken in once, whatever period their rows belong to, and the latest ``extract_time`` of
+    an encounter wins.  A run that stopped is continued by the next one.
     """
-    out = _output(spark, output, "upsert_current_encounters")
-    table = KeyedTable(spark, f"{out}/current_encounters", "encounter_id", buckets=buckets, order="extract_time")
-    tables = Tables(spark, location)
-    unseen, files = unseen_rows(tables, "encounters", table.committed())
-    extracts = unseen.where(F.col("encounter_id").isNotNull())
-    if files:
-        for _, in_batch in period_batches(extracts, "extract_time", batch_grain):
-            table.upsert(extracts.where(in_batch))
-    table.mark_committed(*files)
-    columns = [f.name for f in SCHEMAS["encounters"].fields]
-    if not table.exists():
-        return tables.encounters.limit(0)
-    return table.read().select(*columns)
+    return stream_encounters_into(spark, location, _output(spark, output, "upsert_current_encounters"))
 
 
 # --------------------------------------------------------------------------
@@ -317,59 +279,14 @@ def publish_report_snapshots(
 # Incremental ambient detection
 
 
-def unseen_rows(tables: Tables, name: str, done: set[str]) -> tuple[DataFrame, list[str]]:
-    """Rows of a table's files that are not in ``done``, and the ids of these files."""
-    raw = tables.spark.read.parquet(tables.path(name))
-    about = raw.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    new = {r[0]: i for r in about.collect() if (i := f"{r[0]}|{r[1]}|{r[2].isoformat()}") not in done}
-    rows = tables.get(name)  # checks the schema
-    return raw.where(F.col("_metadata.file_path").isin(list(new))).select(*rows.columns), list(new.values())
-
-
-def evidence_signals(t: Tables, cfg: ReportConfig) -> DataFrame:
-    """Firing evidence rows: ``encounter_id``, four 0/1 signal columns and ``evidence_time``."""
-    from ..operators.signals import evidence_rows
-
-    return evidence_rows(t, cfg)
-
-
-def merge_signal_state(df: DataFrame) -> DataFrame:
-    """Signals seen so far per encounter: flags OR-ed, first time the earliest."""
-    return df.groupBy("encounter_id").agg(
-        F.max("sde").cast("int").alias("sde"),
-        F.max("nas").cast("int").alias("nas"),
-        F.max("attr").cast("int").alias("attr"),
-        F.max("dxr").cast("int").alias("dxr"),
-        F.min("first_seen").alias("first_seen"),
-    )
-
-
 def incremental_ambient_encounters(
-    spark: SparkSession,
-    location: str,
-    output: str | None = None,
-    batch_grain: str = "quarter",
-    cfg: ReportConfig | None = None,
+    spark: SparkSession, location: str, output: str | None = None, cfg: ReportConfig | None = None
 ) -> DataFrame:
     """Keep the table of encounters with ambient evidence, updated from evidence that arrived since.
 
-    The state remembers the input files it has taken in.  Evidence of new files
-    is reduced per encounter in periods of its own time (note creation,
-    element recording, document receipt) and merged by OR-ing flags and
-    keeping the earliest time, which gives the same table for any batching, for
-    late rows, for a repeated batch and after a restart.
+    New files are reduced to one row an encounter and appended; flags are OR-ed and the earliest time
+    kept on reading, which gives the same table for any batches, for late rows and after a restart.
     """
-    cfg = resolve(cfg)
     out = _output(spark, output, "incremental_ambient_encounters")
-    state = KeyedTable(spark, f"{out}/ambient_state", "encounter_id")
-    t, done, files = Tables(spark, location), state.committed(), []
-    for name in ("notes", "data_elements", "received_documents"):
-        rows, new = unseen_rows(t, name, done)
-        t = t.with_table(name, rows)
-        files += new
-    ev = evidence_signals(t, cfg).withColumn("first_seen", F.col("evidence_time"))
-    if files:
-        for _, in_batch in period_batches(ev, "evidence_time", batch_grain):
-            state.merge(merge_signal_state(ev.where(in_batch)), merge_signal_state)
-    state.mark_committed(*files)
-    return state.read() if state.exists() else merge_signal_state(ev).limit(0)
+    seen = stream_evidence_into(spark, location, out, resolve(cfg))
+    return seen.withColumnRenamed("first_evidence_time", "first_seen")

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from ..config import ReportConfig, resolve
 from ..operators import billing, cohort as cohort_ops, signals
 from ..operators.attribution import note_credit
+from ..session import work_dir
+from ..sources.schema import ENCOUNTER_REFERENCES
 from ..sources.tables import Tables
 
 
@@ -32,6 +34,10 @@ COHORT_COLUMNS = (
 )
 
 
+#: Windows of at most so many days cut notes, evidence and charges to their encounters first.
+SHORT_WINDOW_DAYS = 92
+
+
 class ReportInputs:
     """Tables and parameters of one run, and the frames its reports share.
 
@@ -90,21 +96,41 @@ class ReportInputs:
             df = df.join(allowed, "visit_provider_id", "left_semi")
         return df
 
+    @cached_property
+    def facts(self) -> Tables:
+        """The tables, with rows that name an encounter cut to the window's encounters if the window is short.
+
+        A short window's encounters are written first, so that Spark knows their size: it sends few of
+        them to every task, and then only the window's notes and charges are shuffled.  Over a long
+        window nearly all rows belong to it, and grouping them at once costs less.
+        """
+        if (self.cfg.end_date - self.cfg.start_date).days > SHORT_WINDOW_DAYS:
+            return self.t
+        path = work_dir(self.spark, "window_encounters")
+        cohort_ops.filter_date_window(self.current_of(()), self.cfg).select("encounter_id").write.parquet(path)
+        members = self.spark.read.parquet(path)
+        tables = self.t
+        for name in ("notes", "data_elements", "received_documents", "transactions", "accounts"):
+            key = ENCOUNTER_REFERENCES[name]
+            tables = tables.with_table(name, cohort_ops.restrict_to(self.t.get(name), members, key))
+        return tables
+
     @cached_property
     def flags(self) -> DataFrame:
-        return signals.signal_flags(self.t, self.cfg)
+        """Signals of the window's encounters; others may be missing."""
+        return signals.signal_flags(self.facts, self.cfg)
 
     @cached_property
     def credit(self) -> DataFrame:
-        return note_credit(self.t, self.cfg)
+        return note_credit(self.facts, self.cfg)
 
     @cached_property
     def transaction_rvus(self) -> DataFrame:
-        return billing.transaction_rvus(self.t.transactions, self.t.codes)
+        return billing.transaction_rvus(self.facts.transactions, self.t.codes)
 
     @cached_property
     def initial_denials(self) -> DataFrame:
-        return billing.initial_denials(self.t.accounts, self.t.invoices, self.t.denials)
+        return billing.initial_denials(self.facts.accounts, self.t.invoices, self.t.denials)
 
     def flagged_cohort(self, all_types: bool = False, strict: bool = False, columns=None) -> DataFrame:
         """Cohort encounters with the four signal flags and ``ambient_flag``."""

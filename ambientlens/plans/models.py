@@ -19,21 +19,17 @@ several passes of model fitting read them instead of recomputing the joins,
 and a lost executor re-reads them.  The models are Spark ML estimators, which
 train on the executors; only coefficients and scalar metrics reach the driver.
 
-Both supervised models pick their regularisation on a validation split of the
-training rows and keep the fitted model only when it beats the trivial
-predictor there (the base rate for denials, the median for hours).  On data
-whose outcome the features do not explain, the jobs therefore return the
-trivial prediction instead of fitted noise.
+Both supervised models pick their regularisation on training rows that a model
+has not seen, with the trivial predictor (the base rate for denials, the median
+for hours) among the candidates.  On data whose outcome the features do not
+explain, the jobs therefore return the trivial prediction instead of fitted noise.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -82,13 +78,6 @@ def encoding_stages(columns) -> tuple[list, list[str]]:
     )
 
 
-def chance_auc_margin(positives: int, negatives: int) -> float:
-    """Standard error of the area under the ROC curve of a score unrelated to the label."""
-    if positives == 0 or negatives == 0:
-        return math.inf
-    return math.sqrt((positives + negatives + 1) / (12.0 * positives * negatives))
-
-
 def encounter_features(inputs: ReportInputs) -> DataFrame:
     """Per cohort encounter: visit, coding, documentation and charge features (no billing-outcome data)."""
     t = inputs.t
@@ -134,38 +123,38 @@ def denial_examples(inputs: ReportInputs) -> DataFrame:
     return encounter_features(inputs).join(labels, "encounter_id", "inner")
 
 
-def fit_denial_model(train: DataFrame, reg_grid=(0.001, 0.003, 0.01, 0.03), z: float = 2.0):
-    """Selected denial model of ``train``, or ``None`` when none beats chance.
+#: With this L1 penalty no feature has a weight, which leaves the base rate.
+BASE_RATE_PENALTY = 1e6
 
-    Each L1 penalty of ``reg_grid`` is fitted on three quarters of ``train``
-    and scored on the rest.  The best one is refitted on all of ``train`` if
-    its validation area under the ROC curve exceeds 0.5 by ``z`` standard
-    errors of a chance score; otherwise the trivial model wins.
-    Returns ``(model, validation_auc)``.
+
+def fit_denial_model(train: DataFrame, penalties=(0.003, 0.01, 0.03), folds: int = 3) -> PipelineModel:
+    """The denial model of ``train`` with the L1 penalty that predicts rows it has not seen best.
+
+    Each penalty is judged by its log loss over ``folds`` parts of the rows, each predicted by a model of
+    the others.  The base rate alone is a candidate too, and wins unless another one beats it on every part.
     """
     stages, encoded = encoding_stages(DENIAL_CATEGORICAL)
     assembler = VectorAssembler(inputCols=[*encoded, *DENIAL_NUMERIC], outputCol="features")
     prep = Pipeline(stages=[*stages, assembler]).fit(train)
-    prepared = prep.transform(train)
-    held = validation_part()
-    fit_rows, val_rows = prepared.where(~held), prepared.where(held)
-    counts = val_rows.agg(F.sum("label").alias("p"), F.count(F.lit(1)).alias("n")).first()
-    positives = int(counts["p"] or 0)
-    margin = z * chance_auc_margin(positives, int(counts["n"]) - positives)
-    if math.isinf(margin) or fit_rows.select("label").distinct().count() < 2:
-        return None, None
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label")
+    part = F.pmod(F.xxhash64("encounter_id", F.lit(11)), F.lit(folds)).cast("int")
+    prepared = materialize(prep.transform(train).select("features", "label", part.alias("part")))
 
-    def estimator(reg):
-        return LogisticRegression(
-            featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=1.0, maxIter=100
-        )
+    def estimator(penalty: float) -> LogisticRegression:
+        return LogisticRegression(featuresCol="features", labelCol="label", regParam=penalty, elasticNetParam=1.0, maxIter=100)
 
-    scores = {reg: evaluator.evaluate(estimator(reg).fit(fit_rows).transform(val_rows)) for reg in reg_grid}
-    best = max(scores, key=lambda reg: (scores[reg], reg))
-    if scores[best] - 0.5 <= margin:
-        return None, scores[best]
-    return PipelineModel(stages=[prep, estimator(best).fit(prepared)]), scores[best]
+    def losses(penalty: float) -> list[float]:
+        scored = None
+        for fold in range(folds):
+            unseen = estimator(penalty).fit(prepared.where(F.col("part") != fold)).transform(prepared.where(F.col("part") == fold))
+            scored = unseen if scored is None else scored.union(unseen)
+        chance = F.greatest(F.get(vector_to_array("probability"), F.col("label")), F.lit(1e-15))
+        return [row[1] for row in scored.groupBy("part").agg(F.avg(-F.log(chance))).orderBy("part").collect()]
+
+    found = {penalty: losses(penalty) for penalty in {*penalties, BASE_RATE_PENALTY}}
+    base = found[BASE_RATE_PENALTY]
+    better = [penalty for penalty, own in found.items() if all(a < b for a, b in zip(own, base, strict=True))]
+    best = min(better, key=lambda penalty: sum(found[penalty]), default=BASE_RATE_PENALTY)
+    return PipelineModel(stages=[prep, estimator(best).fit(prepared)])
 
 
 def denial_risk_model(inputs: ReportInputs, holdout_mod: int = 5) -> DataFrame:
@@ -173,19 +162,17 @@ def denial_risk_model(inputs: ReportInputs, holdout_mod: int = 5) -> DataFrame:
 
     Examples are cohort encounters named by some account, labelled by the
     initial-denial flag; encounters whose id is divisible by ``holdout_mod``
-    are held out for scoring and the rest train the model.  When no fitted
-    model beats chance on validation, every held-out encounter gets the
-    training denial rate.
+    are held out for scoring and the rest train the model.  Without a denial
+    and an encounter that has none to learn from, the score is the training denial rate.
     """
     data = materialize(denial_examples(inputs))
     held = (F.col("encounter_id") % holdout_mod) == 0
     train, test = data.where(~held), data.where(held)
-    model, _ = fit_denial_model(train)
-    if model is not None:
-        score = vector_to_array("probability").getItem(1)
-        return model.transform(test).select("encounter_id", "label", score.cast("double").alias("score"))
-    rate = train.agg(F.avg("label")).first()[0]
-    return test.select("encounter_id", "label", F.lit(float(rate or 0.0)).alias("score"))
+    rate, lowest, highest = train.agg(F.avg("label"), F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return test.select("encounter_id", "label", F.lit(float(rate or 0.0)).alias("score"))
+    score = vector_to_array("probability").getItem(1)
+    return fit_denial_model(train).transform(test).select("encounter_id", "label", score.cast("double").alias("score"))
 
 
 def closure_examples(inputs: ReportInputs) -> DataFrame:

@@ -30,7 +30,7 @@ def daily_counts(inputs: ReportInputs) -> DataFrame:
     """
     current = inputs.current_of(("visit_type_id", "checkin_time", "close_time"))
     current = current.select(*COHORT_COLUMNS, "visit_type_id", X.closure_hours("checkin_time", "close_time").alias("hours"))
-    flagged = signals.with_signal_flags(cohort_ops.filter_status_or_missing(current, inputs.cfg.statuses), inputs.flags)
+    flagged = signals.with_signal_flags(cohort_ops.filter_status_or_missing(current, inputs.cfg.statuses), signals.signal_flags(inputs.t, inputs.cfg))
     keys = ["contact_date", "encounter_type_code", "visit_type_id"]
     counts = flagged.groupBy(*keys, "visit_provider_id").agg(
         F.count("*").alias("total_encounters"),

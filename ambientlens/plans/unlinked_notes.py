@@ -65,7 +65,7 @@ def match_unlinked_notes(inputs: ReportInputs) -> DataFrame:
     authored = notes.where(F.col("login").isNotNull())
     found = authored.join(latest_visits(authored, visits), "note_id")
     found = found.unionByName(notes.where(F.col("login").isNull()), allowMissingColumns=True)
-    known = found.join(inputs.flags.select("encounter_id", F.lit(1).alias("_ambient")), "encounter_id", "left")
+    known = found.join(signals.signal_flags(inputs.t, inputs.cfg).select("encounter_id", F.lit(1).alias("_ambient")), "encounter_id", "left")
     adds = (F.col("ambient_note") == 1) & F.col("encounter_id").isNotNull() & F.col("_ambient").isNull()
     return known.select(
         "note_id",

@@ -1,21 +1,20 @@
 """Structured Streaming jobs over arriving extracts, evidence, charges and denials.
 
-Each job reads its input tables as file streams and merges every micro-batch
-into keyed state tables (:class:`~ambientlens.sources.keyed_table.KeyedTable`)
-through ``foreachBatch``.  The merges are idempotent - flags are OR-ed,
-earliest times kept, latest versions kept, and derived totals recomputed for
-the touched buckets - so a micro-batch replayed after a failure changes
-nothing, the result does not depend on arrival order or batch boundaries, and
-the query resumes from its checkpoint in the shared checkpoint folder.
-
-The ``*_job`` functions run the stream to the end of the available input
-(``Trigger.AvailableNow``) and return the resulting table; in production the
-same query runs with a processing-time trigger.
+Each job reads its input tables as file streams and appends what it needs of every
+micro-batch to a folder of plain Parquet files.  Reading merges the rows by key: latest versions
+win, signals are OR-ed, repeated ids count once.  That gives the same table for any order of
+arrival and any batches, also when a batch is written again after a failure, and a small batch
+writes only its own rows.  Which files were read is kept by the query's checkpoint.
+
+The jobs run the stream to the end of the available input (``Trigger.AvailableNow``) and return the
+resulting table; in production the same query runs with a processing-time trigger.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +22,10 @@ from pyspark.sql import functions as F
 from ..config import ReportConfig, resolve
 from ..functions import expressions as X
 from ..operators import cohort as cohort_ops, signals
-from ..session import work_dir
-from ..sources.keyed_table import BUCKET, KeyedTable, path_exists
+from ..operators.billing import distinct_transactions
+from ..session import checkpoint_dir, work_dir
 from ..sources.schema import SCHEMAS
-from ..sources.tables import Tables, table_path
+from ..sources.tables import Tables, path_exists, table_path
 
 
 def stream_table(spark: SparkSession, location: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -35,6 +34,7 @@ def stream_table(spark: SparkSession, location: str, name: str, max_files: int |
     A table stored as a folder of Parquet files is streamed file by file; a
     table stored as one file is picked out of its folder by name.
     """
+    Tables(spark, location).get(name)  # checks the schema
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -56,6 +56,18 @@ def run_to_end(stream: DataFrame, checkpoint: str, on_batch, name: str) -> None:
     query.awaitTermination()
 
 
+def append_batches(stream: DataFrame, path: str, checkpoint: str, reduce: Callable[[DataFrame], DataFrame], name: str) -> None:
+    """Append ``reduce`` of every micro-batch to the Parquet files under ``path``."""
+    run_to_end(stream, checkpoint, lambda df, _: reduce(df).write.mode("append").parquet(path), name)
+
+
+def appended_rows(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """All rows appended under ``path`` so far, with the columns of ``like``; none before the first batch."""
+    if not path_exists(spark, path):
+        return like.limit(0)
+    return spark.read.schema(like.schema).parquet(path)
+
+
 def _output(spark: SparkSession, output: str | None, job: str) -> str:
     return (output or work_dir(spark, job)).rstrip("/")
 
@@ -64,27 +76,17 @@ def _output(spark: SparkSession, output: str | None, job: str) -> str:
 # Current encounters
 
 
-def encounter_table(spark: SparkSession, out: str) -> KeyedTable:
-    return KeyedTable(spark, f"{out}/current_encounters", "encounter_id", order="extract_time")
-
-
-def stream_encounters_into(spark: SparkSession, location: str, out: str) -> KeyedTable:
-    table = encounter_table(spark, out)
+def stream_encounters_into(spark: SparkSession, location: str, out: str) -> DataFrame:
+    """Take in the extracts that arrived since and return the current encounters."""
+    path = f"{out}/encounter_versions"
     extracts = stream_table(spark, location, "encounters")
-    run_to_end(
-        extracts,
-        f"{out}/_checkpoints/encounters",
-        lambda df, batch_id: table.upsert(df.where(F.col("encounter_id").isNotNull())),
-        "encounter_upsert",
-    )
-    return table
+    append_batches(extracts, path, f"{out}/_checkpoints/encounters", cohort_ops.current_encounters, "encounter_upsert")
+    return cohort_ops.current_encounters(appended_rows(spark, path, Tables(spark, location).encounters))
 
 
 def streaming_encounter_upsert(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Current encounter table kept from the stream of extracts (latest ``extract_time`` wins)."""
-    out = _output(spark, output, "streaming_encounter_upsert")
-    table = stream_encounters_into(spark, location, out)
-    return table.read().select(*[f.name for f in SCHEMAS["encounters"].fields])
+    return stream_encounters_into(spark, location, _output(spark, output, "streaming_encounter_upsert"))
 
 
 # --------------------------------------------------------------------------
@@ -99,27 +101,17 @@ def signal_state(df: DataFrame) -> DataFrame:
     )
 
 
-def evidence_stream(spark: SparkSession, location: str, cfg: ReportConfig) -> DataFrame:
-    """The three evidence tables as one stream of firing rows with signal bits."""
-
-    class _StreamTables:
-        def __init__(self):
-            self.notes = stream_table(spark, location, "notes")
-            self.data_elements = stream_table(spark, location, "data_elements")
-            self.received_documents = stream_table(spark, location, "received_documents")
-
-    return signals.evidence_rows(_StreamTables(), cfg).withColumnRenamed("evidence_time", "first_evidence_time")
+def stream_evidence_into(spark: SparkSession, location: str, out: str, cfg: ReportConfig) -> DataFrame:
+    """Take in the evidence that arrived since and return the signals seen so far of each encounter."""
+    names = ("notes", "data_elements", "received_documents")
+    arriving = SimpleNamespace(**{name: stream_table(spark, location, name) for name in names})
 
+    def evidence(tables) -> DataFrame:
+        return signals.evidence_rows(tables, cfg).withColumnRenamed("evidence_time", "first_evidence_time")
 
-def stream_evidence_into(spark: SparkSession, location: str, out: str, cfg: ReportConfig) -> KeyedTable:
-    state = KeyedTable(spark, f"{out}/ambient_state", "encounter_id")
-    run_to_end(
-        evidence_stream(spark, location, cfg),
-        f"{out}/_checkpoints/evidence",
-        lambda df, batch_id: state.merge(signal_state(df), signal_state),
-        "ambient_evidence",
-    )
-    return state
+    path = f"{out}/ambient_evidence"
+    append_batches(evidence(arriving), path, f"{out}/_checkpoints/evidence", signal_state, "ambient_evidence")
+    return signal_state(appended_rows(spark, path, signal_state(evidence(Tables(spark, location)))))
 
 
 def streaming_ambient_detection(
@@ -127,18 +119,10 @@ def streaming_ambient_detection(
 ) -> DataFrame:
     """Cohort encounters with ambient evidence, kept from the evidence streams, with the first evidence time."""
     cfg = resolve(cfg)
-    out = _output(spark, output, "streaming_ambient_detection")
-    state = stream_evidence_into(spark, location, out, cfg)
+    seen = stream_evidence_into(spark, location, _output(spark, output, "streaming_ambient_detection"), cfg)
     current = cohort_ops.current_encounters(Tables(spark, location).encounters)
     population = cohort_ops.cohort(current, cfg).select("encounter_id")
-    flags = state.read() if state.exists() else None
-    if flags is None:
-        return population.select(
-            "encounter_id", *[F.lit(0).alias(s) for s in X.SIGNALS], F.lit(None).cast("timestamp_ntz").alias("first_evidence_time")
-        ).limit(0)
-    return population.join(flags, "encounter_id", "inner").select(
-        "encounter_id", *X.SIGNALS, "first_evidence_time"
-    )
+    return population.join(seen, "encounter_id").select("encounter_id", *X.SIGNALS, "first_evidence_time")
 
 
 def streaming_daily_adoption(
@@ -146,20 +130,16 @@ def streaming_daily_adoption(
 ) -> DataFrame:
     """Daily cohort totals and ambient counts from the extract stream and the evidence streams.
 
-    Both streams maintain keyed state (current encounters, signals seen);
-    the daily counts are a small aggregate over the two, so a re-sent extract
-    that moves an encounter out of the cohort removes it from its day.
+    The daily counts are a small aggregate over the current encounters and the signals seen, so a
+    re-sent extract that moves an encounter out of the cohort removes it from its day.
     """
     cfg = resolve(cfg)
     out = _output(spark, output, "streaming_daily_adoption")
-    encounters = stream_encounters_into(spark, location, out)
-    state = stream_evidence_into(spark, location, out, cfg)
-    current = encounters.read()
-    population = cohort_ops.cohort(current, cfg)
-    seen = state.read() if state.exists() else spark.createDataFrame([], "encounter_id bigint")
-    flagged = population.join(seen.select("encounter_id", F.lit(1).alias("_amb")), "encounter_id", "left")
+    population = cohort_ops.cohort(stream_encounters_into(spark, location, out), cfg)
+    seen = stream_evidence_into(spark, location, out, cfg).select("encounter_id", F.lit(1).alias("_amb"))
     return (
-        flagged.groupBy("contact_date")
+        population.join(seen, "encounter_id", "left")
+        .groupBy("contact_date")
         .agg(
             F.count(F.lit(1)).alias("total_encounters"),
             F.count("_amb").alias("ambient_encounters"),
@@ -172,99 +152,58 @@ def streaming_daily_adoption(
 # Billed work RVUs
 
 
-def rvu_totals(lines: DataFrame, *extra_keys: str) -> DataFrame:
-    return lines.groupBy("encounter_id", *extra_keys).agg(
-        F.sum("work_rvu").cast(X.WRVU_SUM_TYPE).alias("work_rvu_total"),
-        F.count(F.lit(1)).alias("lines"),
-        F.max("post_date").alias("last_post_date"),
-    )
+def rvu_lines(transactions: DataFrame) -> DataFrame:
+    """Lines that carry a work RVU for an encounter, each transaction id once."""
+    lines = transactions.where(F.col("work_rvu").isNotNull() & F.col("encounter_id").isNotNull())
+    return distinct_transactions(lines.select("transaction_id", "encounter_id", "work_rvu", "post_date"))
 
 
 def streaming_transaction_rvu_totals(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Billed work RVU totals per encounter from the transaction stream, each transaction id once.
-
-    Lines are kept in a table keyed by transaction id and bucketed by
-    encounter, so a repeated line replaces itself and the totals of the
-    touched buckets are recomputed from stored lines after each batch.
-    """
+    """Billed work RVU totals per encounter from the transaction stream, each transaction id once."""
     out = _output(spark, output, "streaming_transaction_rvu_totals")
-    lines = KeyedTable(spark, f"{out}/rvu_lines", "transaction_id", bucket_by="encounter_id")
-    totals_path = f"{out}/rvu_totals"
-
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        batch = df.where(F.col("work_rvu").isNotNull() & F.col("encounter_id").isNotNull()).select(
-            "transaction_id", "encounter_id", "work_rvu", "post_date"
-        )
-        touched = lines.upsert(batch, seq=batch_id)
-        if not touched:
-            return
-        stored = lines.read_buckets(touched)
-        totals = rvu_totals(stored, BUCKET)
-        totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(
-            totals_path
-        )
-
-    run_to_end(stream_table(spark, location, "transactions"), f"{out}/_checkpoints/transactions", on_batch, "rvu_totals")
-    if not lines.exists():
-        return rvu_totals(Tables(spark, location).transactions.limit(0))
-    return spark.read.parquet(totals_path).select("encounter_id", "work_rvu_total", "lines", "last_post_date")
+    path = f"{out}/rvu_lines"
+    append_batches(stream_table(spark, location, "transactions"), path, f"{out}/_checkpoints/transactions", rvu_lines, "rvu_totals")
+    lines = rvu_lines(appended_rows(spark, path, rvu_lines(Tables(spark, location).transactions)))
+    return lines.groupBy("encounter_id").agg(
+        F.sum("work_rvu").cast(X.WRVU_SUM_TYPE).alias("work_rvu_total"),
+        F.count(F.lit(1)).alias("lines"),
+        F.max("post_date").alias("last_post_date"),
+    )
 
 
 # --------------------------------------------------------------------------
 # Initial denials
 
 
-def denial_alert_state(denials: DataFrame, *extra_keys: str) -> DataFrame:
-    """Per encounter: earliest counting denial date, smallest denial id on it, number of denials."""
-    first = F.min(F.struct("denial_date", "denial_id"))
-    return denials.groupBy("encounter_id", *extra_keys).agg(
-        first.getField("denial_date").alias("first_denial_date"),
-        first.getField("denial_id").alias("first_denial_id"),
-        F.count(F.lit(1)).alias("denials"),
-    )
+def initial_denial_rows(denials: DataFrame) -> DataFrame:
+    """Denials marked exactly ``'Y'``, each once."""
+    marked = denials.where(F.col("initial_denial_yn") == "Y")
+    return marked.select("denial_id", "invoice_id", "denial_date", "initial_denial_yn").dropDuplicates(["denial_id"])
 
 
 def streaming_denial_alerts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """One alert per encounter at its first initial denial, from the denial stream.
+    """One row per encounter with an initial denial: its first one and their number, from the denial stream.
 
-    Counting denials (exactly ``'Y'``, resolving through invoice and account
-    to a primary encounter) are kept by denial id, bucketed by encounter; the
-    per-encounter state of touched buckets is recomputed after each batch,
-    and encounters seen for the first time are appended to the alert log.
+    All initial denials are kept, and their invoices and accounts are looked up whenever the result is
+    built, so a denial that arrives before its invoice counts as soon as that is there.  Encounters that
+    appear for the first time are appended to the log ``denial_alerts``, each once.
     """
     out = _output(spark, output, "streaming_denial_alerts")
     t = Tables(spark, location)
-    invoices = t.invoices.select("invoice_id", "account_id")
+    path, alerts = f"{out}/initial_denials", f"{out}/denial_alerts"
+    append_batches(stream_table(spark, location, "denials"), path, f"{out}/_checkpoints/denials", initial_denial_rows, "denial_alerts")
+    denials = initial_denial_rows(appended_rows(spark, path, initial_denial_rows(t.denials)))
     accounts = t.accounts.select("account_id", F.col("primary_encounter_id").alias("encounter_id"))
-    counting = KeyedTable(spark, f"{out}/counting_denials", "denial_id", bucket_by="encounter_id")
-    state_path, alerts_path = f"{out}/denial_state", f"{out}/denial_alerts"
-
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        batch = (
-            df.where(F.col("initial_denial_yn") == "Y")
-            .join(invoices, "invoice_id", "inner")
-            .join(accounts, "account_id", "inner")
-            .where(F.col("encounter_id").isNotNull())
-            .select("denial_id", "encounter_id", "denial_date")
-        )
-        touched = counting.upsert(batch, seq=batch_id)
-        if not touched:
-            return
-        stored = counting.read_buckets(touched)
-        state = denial_alert_state(stored, BUCKET).checkpoint(eager=True)
-        fresh = state
-        if path_exists(spark, alerts_path):
-            fresh = state.join(spark.read.parquet(alerts_path).select("encounter_id"), "encounter_id", "left_anti")
-        fresh.select("encounter_id", "first_denial_date", "first_denial_id", F.lit(batch_id).alias("batch_id")).write.mode(
-            "append"
-        ).parquet(alerts_path)
-        state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(
-            state_path
-        )
-
-    run_to_end(stream_table(spark, location, "denials"), f"{out}/_checkpoints/denials", on_batch, "denial_alerts")
-    if not counting.exists():
-        return denial_alert_state(
-            spark.createDataFrame([], "denial_id bigint, encounter_id bigint, denial_date date")
-        )
-    return spark.read.parquet(state_path).select("encounter_id", "first_denial_date", "first_denial_id", "denials")
+    counting = denials.join(t.invoices.select("invoice_id", "account_id"), "invoice_id").join(accounts, "account_id")
+    first = F.min(F.struct("denial_date", "denial_id"))
+    state = (
+        counting.where(F.col("encounter_id").isNotNull())
+        .groupBy("encounter_id")
+        .agg(first["denial_date"].alias("first_denial_date"), first["denial_id"].alias("first_denial_id"), F.count("*").alias("denials"))
+    )
+    checkpoint_dir(spark)
+    state = state.checkpoint()
+    fresh = state.drop("denials")
+    known = appended_rows(spark, alerts, fresh).select("encounter_id")
+    fresh.join(known, "encounter_id", "left_anti").checkpoint().write.mode("append").parquet(alerts)
+    return state

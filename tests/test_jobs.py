@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ambientlens.plans import ingest
 from ambientlens.sources.tables import SchemaMismatch
 from ambientlens.streaming import jobs as streaming
-from builders import write_tables
+from builders import d, write_tables
 from conftest import sf_dir
 
 
@@ -31,50 +31,51 @@ def test_upsert_resumes_and_ignores_replayed_batches(spark, scratch):
     once = rows(ingest.upsert_current_encounters(spark, sf_dir("sf0.001"), scratch))
     again = rows(ingest.upsert_current_encounters(spark, sf_dir("sf0.001"), scratch))
     assert once == again
-    monthly = rows(ingest.upsert_current_encounters(spark, sf_dir("sf0.001"), f"{scratch}/monthly", batch_grain="month"))
-    assert monthly == once
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_reports_over_the_current_table_match_the_raw_extracts(spark, scratch, folder):
     from ambientlens.plans import reports
     from ambientlens.plans.inputs import ReportInputs
-    from ambientlens.sources.keyed_table import KeyedTable
     from ambientlens.sources.tables import Tables
 
     location = sf_dir(folder)
-    ingest.upsert_current_encounters(spark, location, scratch)
-    current = KeyedTable(spark, f"{scratch}/current_encounters", "encounter_id").read()
+    current = ingest.upsert_current_encounters(spark, location, scratch)
     maintained = ReportInputs(Tables(spark, location).with_table("encounters", current))
     raw = ReportInputs.load(spark, location)
     for report in (reports.adoption_by_encounter_type, reports.encounter_detection_audit):
         assert rows(report(maintained)) == rows(report(raw))
 
 
-def test_keyed_table_keeps_the_latest_version(spark, scratch):
-    from ambientlens.sources.keyed_table import KeyedTable
+def test_a_batch_written_twice_or_stopped_loses_and_repeats_nothing(spark, scratch, monkeypatch):
+    location, out = sf_dir("sf0.001"), f"{scratch}/out"
+    whole = rows(streaming.streaming_transaction_rvu_totals(spark, location, f"{scratch}/whole"))
+    run = streaming.run_to_end
 
-    table = KeyedTable(spark, scratch, "k", buckets=4, order="v")
-    table.upsert(spark.createDataFrame([(1, 5, "new"), (2, 1, "b")], "k long, v long, s string"))
-    table.upsert(spark.createDataFrame([(1, 3, "old"), (3, 1, "c")], "k long, v long, s string"))
-    table.upsert(spark.createDataFrame([(1, 3, "old"), (3, 1, "c")], "k long, v long, s string"))
-    assert rows(table.read().select("k", "v", "s")) == [(1, 5, "new"), (2, 1, "b"), (3, 1, "c")]
+    def fail_after_writing(stream, checkpoint, on_batch, name):
+        def stop(df, batch_id):
+            on_batch(df, batch_id)
+            raise RuntimeError("stopped")
 
+        run(stream, checkpoint, stop, name)
 
-def test_keyed_table_merge_reads_only_touched_buckets(spark, scratch):
-    from ambientlens.sources.keyed_table import BUCKET, KeyedTable
+    with monkeypatch.context() as patched:
+        patched.setattr(streaming, "run_to_end", fail_after_writing)
+        with pytest.raises(Exception, match="stopped"):
+            streaming.streaming_transaction_rvu_totals(spark, location, out)
+    assert rows(streaming.streaming_transaction_rvu_totals(spark, location, out)) == whole
 
-    table = KeyedTable(spark, scratch, "k", buckets=8)
-    table.upsert(spark.range(200).select(F.col("id").alias("k"), F.lit("a").alias("s")))
-    touched = table.upsert(spark.createDataFrame([(7, "b")], "k long, s string"), seq=1)
-    assert len(touched) == 1
-    stored = table.read_buckets(touched)
-    plan = stored._jdf.queryExecution().executedPlan().toString()
-    partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
-    assert f" = {touched[0]})" in partition_filters or " IN (" in partition_filters
-    assert stored.select(BUCKET).distinct().collect()[0][0] == touched[0]
-    assert rows(table.read().where("k = 7")) == [(7, "b")]
-    assert table.read().count() == 200
+
+def test_a_denial_counts_once_its_invoice_arrives(spark, scratch):
+    # made-up denial whose invoice and account come later
+    denials = {"denials": [dict(denial_id=1, invoice_id=5, initial_denial_yn="Y", denial_code="x", denial_date=d("2024-01-05"))]}
+    early = write_tables(spark, f"{scratch}/early", denials)
+    assert streaming.streaming_denial_alerts(spark, early, f"{scratch}/out").count() == 0
+    later = write_tables(spark, f"{scratch}/later", {"invoices": [dict(invoice_id=5, account_id=6)], "accounts": [dict(account_id=6, primary_encounter_id=7)]})
+    for name in ("invoices", "accounts"):
+        spark.read.parquet(f"{later}/{name}.parquet").write.mode("append").parquet(f"{early}/{name}.parquet")
+    found = streaming.streaming_denial_alerts(spark, early, f"{scratch}/out").collect()
+    assert [tuple(r) for r in found] == [(7, d("2024-01-05"), 1, 1)]
 
 
 def test_streaming_restart_gives_the_same_table(spark, scratch):

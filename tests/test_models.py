@@ -86,8 +86,18 @@ def test_denial_model_without_signal_scores_the_base_rate(planted):
     # the same encounters with labels shuffled against the features
     data = models.denial_examples(planted)
     shuffled = data.withColumn("label", (F.xxhash64("encounter_id", F.lit(3)) % 5 == 0).cast("int"))
-    model, _ = models.fit_denial_model(shuffled.where(F.col("encounter_id") % 5 != 0))
-    assert model is None
+    model = models.fit_denial_model(shuffled.where(F.col("encounter_id") % 5 != 0))
+    assert model.stages[-1].coefficients.numNonzeros() == 0
+
+
+def test_a_weak_signal_gives_a_model_at_either_table_size(planted):
+    # made-up labels that are more frequent for one type of encounter
+    data = models.denial_examples(planted).where("encounter_id % 5 != 0")
+    for copies in (1, 4):
+        more = data.withColumn("copy", F.explode(F.array(*map(F.lit, range(copies))))).withColumn("encounter_id", F.col("encounter_id") + 100_000 * F.col("copy"))
+        draw = F.pmod(F.xxhash64("encounter_id", F.lit(5)), F.lit(100))
+        weak = more.withColumn("label", (draw < F.when(F.col("encounter_type") == "3", 45).otherwise(15)).cast("int"))
+        assert models.fit_denial_model(weak).stages[-1].coefficients.numNonzeros() > 0
 
 
 def test_closure_model_learns_type_delays(planted):

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from ambientlens.catalog import jobs
+from ambientlens.config import ReportConfig
+from ambientlens.plans import reports
+from ambientlens.plans.inputs import ReportInputs
 from conftest import sf_dir
 
 BATCH_JOBS = [n for n in jobs() if not n.startswith(("streaming_", "ingest_", "upsert_", "load_", "publish_", "incremental_"))]
@@ -45,3 +50,15 @@ def test_dimension_filters_reach_the_scan(spark):
     text = plan_text(jobs()["adoption_by_encounter_type"](spark, sf_dir("sf0.001")))
     code_scans = [line for line in text.splitlines() if "codes.parquet" in line and "FileScan" in line]
     assert code_scans and all("EqualTo(code_set,encounter_type)" in line for line in code_scans)
+
+
+def test_a_short_window_shuffles_only_its_own_facts(spark):
+    folder = sf_dir("sf0.01")
+    week = ReportConfig(start_date="2024-07-01", end_date="2024-07-07")
+    short, whole = ReportInputs.load(spark, folder, week), ReportInputs.load(spark, folder, week)
+    whole.facts = whole.t  # nothing is cut
+    for report in (reports.encounter_financials, reports.encounter_detection_audit, reports.daily_closure):
+        assert Counter(map(str, report(short).collect())) == Counter(map(str, report(whole).collect()))
+    assert short.facts.notes.count() < whole.t.notes.count() / 20
+    plan = short.flags._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
