@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 from .hash_filter import keep_possible
-from .line_dedup import let
 
 #: ASCII characters that no word holds: all but digits and letters.
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"

@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 
 from .arrow_batches import small_batches
 from .word_cache import WordCache
-from .words import with_id_type
 
 _SEQUENCES_PER_BATCH = 512
 #: How byte-level vocabularies write a space.
