@@ -9,15 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from .plans import adoption, closure, comparison, components, current_table, event_log, ingest, loads, models, quality
-from .plans import reports, requests, restatement, revenue, unlinked_notes
+from .plans import adoption, closure, cohort_copy, comparison, components, current_table, event_log, ingest, loads, models
+from .plans import population, quality, reports, requests, restatement, revenue, unlinked_notes, unpaid
 from .streaming import jobs as streaming
 
 _MODULES = (
-    reports, components, adoption, closure, revenue, quality, models, comparison, event_log, requests, restatement, unlinked_notes
+    reports, components, adoption, closure, revenue, quality, models, comparison, event_log, requests, restatement, unlinked_notes,
+    population, unpaid,
 )
 _DIRECT = {
     "apply_extract_loads": loads.apply_extract_loads,
+    "extract_cohort_tables": cohort_copy.extract_cohort_tables,
     "ingest_encounter_extracts": ingest.ingest_encounter_extracts,
     "upsert_current_encounters": ingest.upsert_current_encounters,
     "ingest_note_evidence": ingest.ingest_note_evidence,

@@ -3,13 +3,13 @@
 * :func:`denial_risk_model` - L1-regularised logistic regression predicting an
   initial claim denial from visit, coding, documentation and charge features;
   scores the held-out encounters.
-* :func:`closure_delay_model` - regression of log hours to close on provider,
-  type, department and ambient use, trained on closed encounters and applied
-  to open ones.
+* :func:`closure_delay_model` - survival regression of hours to close on provider,
+  type, department and ambient use, learnt from closed and open encounters and
+  applied to the open ones.
 * :func:`ambient_adoption_forecast` - weekly ambient share per specialty
   extended a quarter ahead by a weighted least-squares trend.
-* :func:`provider_adoption_clusters` - k-means over providers' weekly
-  ambient-share curves after first use.
+* :func:`provider_adoption_clusters` - a mixture of adoption patterns over providers'
+  weekly encounter counts after first use.
 * :func:`stratified_chart_review_sample` - a reproducible sample per specialty
   and ambient flag.
 
@@ -19,21 +19,24 @@ several passes of model fitting read them instead of recomputing the joins,
 and a lost executor re-reads them.  The models are Spark ML estimators, which
 train on the executors; only coefficients and scalar metrics reach the driver.
 
-Both supervised models pick their regularisation on training rows that a model
-has not seen, with the trivial predictor (the base rate for denials, the median
-for hours) among the candidates.  On data whose outcome the features do not
-explain, the jobs therefore return the trivial prediction instead of fitted noise.
+The denial model picks its regularisation on training rows that a model has not
+seen, with the base rate among the candidates.  On data whose outcome the features
+do not explain, it therefore returns the base rate instead of fitted noise.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.regression import AFTSurvivalRegression, LinearRegression
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import expressions as X
@@ -175,10 +178,15 @@ def denial_risk_model(inputs: ReportInputs, holdout_mod: int = 5) -> DataFrame:
     return fit_denial_model(train).transform(test).select("encounter_id", "label", score.cast("double").alias("score"))
 
 
-def closure_examples(inputs: ReportInputs) -> DataFrame:
-    """Strict-cohort encounters with provider, type, department, signals and hours to close."""
+def closure_examples(inputs: ReportInputs, as_of: dt.date | None = None) -> DataFrame:
+    """Strict-cohort encounters with provider, type, department, signals and hours to close.
+
+    ``open_hours`` is how long an encounter has been open: until it closed, or until ``as_of`` (default the
+    run date) when it is still open.  It is NULL where the times contradict each other.
+    """
     cohort = inputs.flagged_cohort(strict=True, columns=("department_id", "checkin_time", "close_time"))
-    hours = X.closure_hours("checkin_time", "close_time")
+    until = F.coalesce("close_time", F.lit(as_of or inputs.cfg.end_date).cast("timestamp_ntz"))
+    hours = X.closure_hours("checkin_time", until).cast("double")
     return cohort.select(
         "encounter_id",
         "visit_provider_id",
@@ -189,69 +197,76 @@ def closure_examples(inputs: ReportInputs) -> DataFrame:
         F.col("encounter_type_code").cast("string").alias("encounter_type"),
         F.coalesce(F.col("department_id").cast("string"), F.lit("none")).alias("department"),
         *[F.col(s).cast("double").alias(f"{s}_x") for s in X.SIGNALS],
-        hours.cast("double").alias("closure_hours"),
+        F.when(hours >= 0, hours).alias("open_hours"),
         F.col("close_time").isNull().alias("is_open"),
     )
 
 
-def fit_closure_model(closed: DataFrame, reg_grid=(0.01, 0.1, 1.0)):
-    """Selected model of log hours to close, or ``None`` when the median predicts better.
+#: Hours are counted by clock hour, so an encounter closed within its first one has 0; it counts as half an hour.
+SHORTEST_HOURS = 0.5
 
-    Each ridge penalty of ``reg_grid`` is fitted on three quarters of
-    ``closed`` and judged by mean absolute error in hours on the rest, against
-    the training median.  Returns ``(model, median, model_mae, median_mae)``.
-    """
+
+def closure_scores(closed: DataFrame, penalty: float = 0.1) -> PipelineModel:
+    """Ridge regression of log hours to close, which gives each encounter a score ``expected``."""
     stages, encoded = encoding_stages(CLOSURE_CATEGORICAL)
     assembler = VectorAssembler(inputCols=[*encoded, *(f"{s}_x" for s in X.SIGNALS)], outputCol="features")
-    rows = closed.withColumn("log_hours", F.log1p(F.greatest(F.col("closure_hours"), F.lit(0.0))))
-    prep = Pipeline(stages=[*stages, assembler]).fit(rows)
-    prepared = prep.transform(rows)
-    held = validation_part()
-    fit_rows, val_rows = prepared.where(~held), prepared.where(held)
-    median = fit_rows.agg(F.percentile_approx("closure_hours", 0.5, 10000)).first()[0]
-    if median is None or val_rows.isEmpty():
-        return None, median, None, None
-
-    def mae(df, prediction):
-        return df.agg(F.avg(F.abs(prediction - F.col("closure_hours")))).first()[0]
-
-    def estimator(reg):
-        return LinearRegression(featuresCol="features", labelCol="log_hours", regParam=reg, elasticNetParam=0.0)
-
-    hours = F.greatest(F.expm1(F.col("prediction")), F.lit(0.0))
-    errors = {reg: mae(estimator(reg).fit(fit_rows).transform(val_rows), hours) for reg in reg_grid}
-    best = min(errors, key=lambda reg: (errors[reg], -reg))
-    median_error = mae(val_rows, F.lit(float(median)))
-    if errors[best] >= median_error:
-        return None, float(median), errors[best], median_error
-    model = PipelineModel(stages=[prep, estimator(best).fit(prepared)])
-    return model, float(median), errors[best], median_error
-
-
-def closure_delay_model(inputs: ReportInputs) -> DataFrame:
+    ridge = LinearRegression(featuresCol="features", labelCol="log_hours", predictionCol="expected", regParam=penalty)
+    return Pipeline(stages=[*stages, assembler, ridge]).fit(closed)
+
+
+def fit_closure_model(rows: DataFrame) -> PipelineModel:
+    """Weibull survival regression of the hours to close, learnt from closed and open encounters.
+
+    ``rows`` are those of :func:`closure_examples`.  An open encounter says only that closing takes longer
+    than its present age.  With many providers and departments the regression takes one score in their place,
+    which a ridge regression over closed encounters gives; each half of the rows is scored by the other half,
+    so a score that explains nothing gets no weight.
+    """
+    hours = F.greatest("open_hours", F.lit(SHORTEST_HOURS))
+    rows = rows.where("open_hours IS NOT NULL").withColumn("hours", hours).withColumn("log_hours", F.log("hours"))
+    half = validation_part(parts=2)
+    scored = closure_scores(rows.where(~half & ~F.col("is_open"))).transform(rows.where(half)).unionByName(
+        closure_scores(rows.where(half & ~F.col("is_open"))).transform(rows.where(~half))
+    )
+    score = VectorAssembler(inputCols=["expected"], outputCol="score")
+    survival = AFTSurvivalRegression(featuresCol="score", labelCol="hours", censorCol="closed", predictionCol="scale")
+    prepared = score.transform(scored.select("expected", "hours", (~F.col("is_open")).cast("double").alias("closed")))
+    return PipelineModel(stages=[closure_scores(rows.where(~F.col("is_open"))), score, survival.fit(materialize(prepared))])
+
+
+def median_hours(scale: Column, spread: float, age: Column) -> Column:
+    """Hours by which half of the encounters that were open at ``age`` have closed, under a Weibull law.
+
+    ``scale`` is the law's scale in hours and ``spread`` the inverse of its shape.  The law is worked out in
+    logarithms, as an old encounter's cumulative hazard can exceed any double.
+    """
+    half = F.lit(math.log(math.log(2.0)))
+    hazard = (F.log(F.greatest(age, F.lit(1e-9))) - F.log(scale)) / F.lit(spread)
+    both = F.greatest(hazard, half) + F.log1p(F.exp(-F.abs(hazard - half)))
+    return F.greatest(F.exp(F.log(scale) + F.lit(spread) * both), age)
+
+
+def closure_delay_model(inputs: ReportInputs, as_of: dt.date | None = None) -> DataFrame:
     """Predicted hours to close for the open strict-cohort encounters.
 
-    Trained on the closed encounters of the audit population.  ``predictor``
-    says whether the fitted model or the training median gave the value;
-    ``validation_mae_hours`` is that predictor's error on validation rows.
+    ``typical_closure_hours`` is the median for such encounters, ``predicted_closure_hours`` the median
+    for those that have been open as long as this one, and so never below its ``open_hours`` at ``as_of``.
+    Both are NULL when fewer than two encounters have closed at different times, as there is nothing to learn from.
     """
-    data = materialize(closure_examples(inputs))
-    closed = data.where(~F.col("is_open") & F.col("closure_hours").isNotNull())
-    model, median, model_mae, median_mae = fit_closure_model(closed)
-    open_rows = data.where(F.col("is_open"))
-    keys = ["encounter_id", "visit_provider_id", "encounter_type_code", "department_id", "ambient_flag"]
-    if model is not None:
-        return model.transform(open_rows).select(
-            *keys,
-            F.greatest(F.expm1(F.col("prediction")), F.lit(0.0)).alias("predicted_closure_hours"),
-            F.lit("linear_model").alias("predictor"),
-            F.lit(model_mae).cast("double").alias("validation_mae_hours"),
-        )
-    return open_rows.select(
+    data = materialize(closure_examples(inputs, as_of))
+    open_rows = data.where("is_open").withColumn("open_hours", F.coalesce("open_hours", F.lit(0.0)))
+    keys = ["encounter_id", "visit_provider_id", "encounter_type_code", "department_id", "ambient_flag", "open_hours"]
+    closed = data.where(~F.col("is_open"))
+    halves = closed.groupBy(validation_part(parts=2)).agg(F.countDistinct("open_hours").alias("n")).where("n > 1").count()
+    if halves < 2:
+        unknown = F.lit(None).cast("double")
+        return open_rows.select(*keys, unknown.alias("typical_closure_hours"), unknown.alias("predicted_closure_hours"))
+    model = fit_closure_model(data)
+    spread = model.stages[-1].scale
+    return model.transform(open_rows).select(
         *keys,
-        F.lit(median).cast("double").alias("predicted_closure_hours"),
-        F.lit("median").alias("predictor"),
-        F.lit(median_mae).cast("double").alias("validation_mae_hours"),
+        median_hours(F.col("scale"), spread, F.lit(0.0)).alias("typical_closure_hours"),
+        median_hours(F.col("scale"), spread, F.col("open_hours")).alias("predicted_closure_hours"),
     )
 
 
@@ -269,8 +284,8 @@ def linear_trend_forecast(weekly: DataFrame, key: str, horizon_weeks: int = 13)
 
     Weeks are weighted by ``total_encounters``.  The fit needs only five sums
     per key, so it is one aggregation with partial aggregation before the
-    shuffle.  One row per key and week in the ``horizon_weeks`` after its last
-    week; the forecast is kept within 0-100.
+    shuffle.  One row per key and week in the ``horizon_weeks`` after the last
+    week of any key, so all forecasts cover the same weeks; they are kept within 0-100.
     """
     epoch = F.lit(WEEK_EPOCH).cast("date")
     x = F.datediff("week_start", epoch) / F.lit(7.0)
@@ -282,9 +297,9 @@ def linear_trend_forecast(weekly: DataFrame, key: str, horizon_weeks: int = 13)
         F.sum(F.col("w") * F.col("y")).alias("swy"),
         F.sum(F.col("w") * F.col("x") * F.col("x")).alias("swxx"),
         F.sum(F.col("w") * F.col("x") * F.col("y")).alias("swxy"),
-        F.max("week_start").alias("last_week"),
         F.count(F.lit(1)).alias("history_weeks"),
     )
+    last_week = weekly.select(F.max("week_start")).scalar()
     denom = F.col("sw") * F.col("swxx") - F.col("swx") * F.col("swx")
     slope = F.when(denom > 0, (F.col("sw") * F.col("swxy") - F.col("swx") * F.col("swy")) / denom).otherwise(F.lit(0.0))
     fit = fit.withColumn("slope", slope).withColumn(
@@ -293,8 +308,7 @@ def linear_trend_forecast(weekly: DataFrame, key: str, horizon_weeks: int = 13)
     ahead = fit.select(
         key, "slope", "intercept", "history_weeks",
         F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks))).alias("weeks_ahead"),
-        "last_week",
-    ).withColumn("week_start", F.date_add("last_week", F.col("weeks_ahead") * 7))
+    ).withColumn("week_start", F.date_add(last_week, F.col("weeks_ahead") * 7))
     value = F.col("intercept") + F.col("slope") * F.datediff("week_start", epoch) / F.lit(7.0)
     return ahead.select(
         key,
@@ -312,51 +326,98 @@ def ambient_adoption_forecast(inputs: ReportInputs, horizon_weeks: int = 13) ->
 
 
 def adoption_curves(inputs: ReportInputs, weeks: int = 12) -> DataFrame:
-    """Per provider with an ambient encounter: ambient share in each of the first ``weeks`` weeks after first use.
+    """Per provider with an ambient encounter: encounters in each of the first ``weeks`` weeks after first use.
 
-    Weeks without encounters take the provider's share over the whole curve.
-    Columns ``w0`` ... ``w{weeks-1}`` hold fractions in 0-1.
+    ``seen`` and ``ambient`` are arrays with one count a week; a week without encounters has 0 in both.
     """
     days = provider_days(inputs)
     rel = days.join(first_ambient_dates(days), "provider_id", "inner").withColumn(
-        "weeks_since", F.floor(F.datediff("contact_date", "first_ambient_date") / F.lit(7)).cast("int")
-    ).where((F.col("weeks_since") >= 0) & (F.col("weeks_since") < weeks))
-    per_week = rel.groupBy("provider_id", "weeks_since").agg(F.sum("n").alias("n"), F.sum("a").alias("a"))
-    curves = per_week.groupBy("provider_id").agg(
-        (F.sum("a") / F.sum("n")).alias("overall_share"),
-        F.count(F.lit(1)).alias("weeks_observed"),
-        F.map_from_entries(F.collect_list(F.struct("weeks_since", F.col("a") / F.col("n")))).alias("_share"),
-    )
-    week_cols = [f"w{i}" for i in range(weeks)]
-    return curves.select(
-        "provider_id",
-        "weeks_observed",
-        "overall_share",
-        *[F.coalesce(F.col("_share")[i], F.col("overall_share")).alias(c) for i, c in enumerate(week_cols)],
-    )
+        "week", F.floor(F.datediff("contact_date", "first_ambient_date") / F.lit(7)).cast("int")
+    ).where((F.col("week") >= 0) & (F.col("week") < weeks))
+
+    def by_week(count: str):
+        return F.array(*(F.sum(F.when(F.col("week") == w, F.col(count)).otherwise(0)).cast("double") for w in range(weeks)))
+
+    return rel.groupBy("provider_id").agg(by_week("n").alias("seen"), by_week("a").alias("ambient"))
 
 
-def provider_adoption_clusters(inputs: ReportInputs, weeks: int = 12, k: int = 4, seed: int = 7) -> DataFrame:
-    """Providers grouped by their weekly ambient-share curve over the first ``weeks`` weeks after first use.
+def log_likelihoods(seen: np.ndarray, ambient: np.ndarray, weights: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Log likelihood of each provider's counts (rows) with each pattern (columns), up to a term alike for all patterns."""
+    return ambient @ np.log(shares).T + (seen - ambient) @ np.log1p(-shares).T + np.log(weights)
 
-    Clusters are numbered by the mean share of their centre, 0 the lowest, so
-    the numbering is stable from run to run.
+
+def fit_adoption_patterns(curves: DataFrame, k: int = 4, rounds: int = 50, tolerance: float = 1e-3):
+    """``(weights, shares)`` of ``k`` adoption patterns: how common each is and its ambient share by week.
+
+    A mixture of binomial counts, fitted by expectation and maximisation.  Only observed encounters count, so
+    a provider who started lately has a say in the first weeks alone.  A round adds up each partition's
+    counts by pattern, and only these ``k`` rows a partition are shuffled.  It starts from patterns that keep
+    one share each, spread over the providers' own shares, so the same curves always give the same patterns.
+    """
+    weeks = len(curves.first()["seen"])
+    share = F.aggregate("ambient", F.lit(0.0), lambda a, b: a + b) / F.aggregate("seen", F.lit(0.0), lambda a, b: a + b)
+    levels = curves.select(F.percentile(share, F.array(*(F.lit((i + 0.5) / k) for i in range(k))))).first()[0]
+    levels = np.clip(np.array(levels) + np.arange(k) * 1e-3, 0.01, 0.99)  # equal levels would never part
+    weights, shares = np.full(k, 1.0 / k), np.repeat(levels[:, None], weeks, axis=1)
+
+    for _ in range(rounds):
+
+        def expected_counts(batches, weights=weights, shares=shares):
+            for batch in batches:
+                if batch.empty:
+                    continue
+                seen, ambient = np.stack(batch["seen"]), np.stack(batch["ambient"])
+                fit = log_likelihoods(seen, ambient, weights, shares)
+                belongs = np.exp(fit - np.logaddexp.reduce(fit, axis=1, keepdims=True))
+                sums = np.hstack([belongs.sum(axis=0)[:, None], belongs.T @ seen, belongs.T @ ambient])
+                yield pd.DataFrame({"pattern": range(k), **{f"s{i}": sums[:, i] for i in range(sums.shape[1])}})
+
+        names = [f"s{i}" for i in range(1 + 2 * weeks)]
+        parts = curves.select("seen", "ambient").mapInPandas(expected_counts, ", ".join(["pattern int", *(f"{n} double" for n in names)]))
+        sums = np.array([row[1:] for row in parts.groupBy("pattern").agg(*(F.sum(n) for n in names)).orderBy("pattern").collect()])
+        members, seen, ambient = sums[:, 0], sums[:, 1 : 1 + weeks], sums[:, 1 + weeks :]
+        # one encounter at the pattern's overall share is added to each week, which also fills weeks without any
+        overall = (ambient.sum(axis=1) + 0.5) / (seen.sum(axis=1) + 1.0)
+        fitted = np.clip((ambient + overall[:, None]) / (seen + 1.0), 1e-6, 1 - 1e-6)
+        moved = np.abs(fitted - shares).max()
+        weights, shares = (members + 1.0) / (members.sum() + k), fitted
+        if moved < tolerance:
+            break
+    order = np.argsort(shares.mean(axis=1), kind="stable")
+    return weights[order], shares[order]
+
+
+def provider_adoption_clusters(inputs: ReportInputs, weeks: int = 12, k: int = 4) -> DataFrame:
+    """Providers grouped by how their ambient share develops over the first ``weeks`` weeks after first use.
+
+    ``cluster`` is the likeliest of ``k`` patterns, 0 the one with the lowest mean share, and ``certainty`` its
+    probability.  ``pattern_pct`` is that pattern's share by week.  No rows when nobody uses the tool.
     """
     curves = materialize(adoption_curves(inputs, weeks))
-    week_cols = [f"w{i}" for i in range(weeks)]
-    vectors = VectorAssembler(inputCols=week_cols, outputCol="curve").transform(curves)
-    model = KMeans(featuresCol="curve", k=k, seed=seed, predictionCol="raw_cluster").fit(vectors)
-    centres = sorted(range(len(model.clusterCenters())), key=lambda i: (float(model.clusterCenters()[i].mean()), i))
-    order = F.create_map(*[F.lit(x) for pair in ((raw, rank) for rank, raw in enumerate(centres)) for x in pair])
-    out = model.transform(vectors)
-    return out.select(
-        "provider_id",
-        order[F.col("raw_cluster")].cast("int").alias("cluster"),
-        "weeks_observed",
-        (F.col("overall_share") * 100.0).alias("ambient_pct"),
-        (F.col(week_cols[0]) * 100.0).alias("first_week_pct"),
-        (F.col(week_cols[-1]) * 100.0).alias("last_week_pct"),
+    schema = (
+        "provider_id string, cluster int, certainty double, weeks_observed int, ambient_pct double, pattern_pct array<double>"
     )
+    if curves.isEmpty():
+        return inputs.spark.createDataFrame([], schema)
+    weights, shares = fit_adoption_patterns(curves, k)
+
+    def assign(batches):
+        for batch in batches:
+            if batch.empty:
+                continue
+            seen, ambient = np.stack(batch["seen"]), np.stack(batch["ambient"])
+            fit = log_likelihoods(seen, ambient, weights, shares)
+            best = fit.argmax(axis=1)
+            yield pd.DataFrame({
+                "provider_id": batch["provider_id"],
+                "cluster": best,
+                "certainty": np.exp(fit.max(axis=1) - np.logaddexp.reduce(fit, axis=1)).round(6),
+                "weeks_observed": (seen > 0).sum(axis=1),
+                "ambient_pct": 100.0 * ambient.sum(axis=1) / seen.sum(axis=1),
+                "pattern_pct": list((100.0 * shares[best]).round(6)),
+            })
+
+    return curves.mapInPandas(assign, schema)
 
 
 def stratified_chart_review_sample(inputs: ReportInputs, per_stratum: int = 10, seed: int = 42) -> DataFrame:

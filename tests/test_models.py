@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -100,13 +102,56 @@ def test_a_weak_signal_gives_a_model_at_either_table_size(planted):
         assert models.fit_denial_model(weak).stages[-1].coefficients.numNonzeros() > 0
 
 
-def test_closure_model_learns_type_delays(planted):
-    out = models.closure_delay_model(planted).collect()
-    assert len(out) == 800 // 11
-    assert {r["predictor"] for r in out} == {"linear_model"}
-    for r in out:
-        expected = {3: 48, 76: 10, 101: 2}[r["encounter_type_code"]]
-        assert abs(r["predicted_closure_hours"] - expected) <= 0.15 * expected + 0.5
+MEAN_HOURS = {3: 120.0, 76: 40.0, 101: 12.0}
+
+
+@pytest.fixture(scope="module")
+def delayed(spark, tmp_path_factory):
+    """Made-up encounters closed after random hours by type; those not closed by the last day are still open."""
+    rng = random.Random(8)
+    as_of = dt.datetime(2024, 12, 31)
+    encounters = []
+    for i in range(1, 3001):
+        etype = (3, 76, 101)[i % 3]
+        checkin = as_of - dt.timedelta(hours=rng.uniform(1, 400))
+        close = checkin + dt.timedelta(hours=rng.expovariate(1 / MEAN_HOURS[etype]))
+        encounters.append(dict(
+            encounter_id=i, contact_date=checkin.date(), encounter_type_code=etype, appt_status_code=2,
+            visit_provider_id=f"{1000000 + i % 7}", department_id=10 + i % 4, checkin_time=checkin,
+            close_time=close if close < as_of else None, effective_time=checkin, extract_time=as_of,
+        ))
+    folder = write_tables(spark, str(tmp_path_factory.mktemp("delayed")), dict(encounters=encounters))
+    return ReportInputs(Tables(spark, folder), CFG)
+
+
+def test_closure_model_learns_delays_from_closed_and_open_encounters(delayed):
+    out = models.closure_delay_model(delayed).collect()
+    assert len(out) > 200
+    for code, mean in MEAN_HOURS.items():
+        rows = [r for r in out if r["encounter_type_code"] == code]
+        median = mean * math.log(2)
+        typical = sum(r["typical_closure_hours"] for r in rows) / len(rows)
+        assert typical == pytest.approx(median, rel=0.25)
+        # with such delays, the time still to go does not depend on the time passed
+        to_go = sum(r["predicted_closure_hours"] - r["open_hours"] for r in rows) / len(rows)
+        assert to_go == pytest.approx(median, rel=0.35)
+
+
+def test_closure_model_beats_the_median_on_encounters_it_has_not_seen(delayed):
+    data = models.closure_examples(delayed)
+    unseen = F.col("encounter_id") % 4 == 0
+    model = models.fit_closure_model(data.where(~unseen))
+    rows = model.transform(data.where(unseen & ~F.col("is_open")))
+    typical = models.median_hours(F.col("scale"), model.stages[-1].scale, F.lit(0.0))
+    baseline = data.where(~unseen & ~F.col("is_open")).agg(F.median("open_hours")).first()[0]
+    errors = rows.agg(F.avg(F.abs(typical - F.col("open_hours"))), F.avg(F.abs(F.lit(baseline) - F.col("open_hours")))).first()
+    assert errors[0] < 0.95 * errors[1]
+
+
+def test_closure_model_without_closed_encounters_predicts_nothing(delayed):
+    never = delayed.t.encounters.withColumn("close_time", F.lit(None).cast("timestamp_ntz"))
+    out = models.closure_delay_model(ReportInputs(delayed.t.with_table("encounters", never), CFG))
+    assert out.count() == out.where("predicted_closure_hours IS NULL").count() == 3000
 
 
 @pytest.mark.parametrize("location", ["sf0.01", "odd"])
@@ -118,8 +163,8 @@ def test_closure_predictions_cover_open_encounters(spark, location):
     got = [r["encounter_id"] for r in out.select("encounter_id").collect()]
     assert len(got) == len(set(got))
     assert set(got) == {r[0] for r in open_ids.collect()}
-    assert out.where("predicted_closure_hours < 0 OR predicted_closure_hours IS NULL").count() == 0
-    assert out.where("validation_mae_hours IS NULL").count() == 0
+    assert out.where("predicted_closure_hours IS NULL OR predicted_closure_hours < open_hours").count() == 0
+    assert out.where("typical_closure_hours IS NULL OR typical_closure_hours <= 0").count() == 0
 
 
 def test_trend_forecast_extends_a_line_exactly(spark):
@@ -134,6 +179,7 @@ def test_trend_forecast_extends_a_line_exactly(spark):
     assert a1["forecast_ambient_pct"] == pytest.approx(30.0)
     assert a1["trend_pct_per_week"] == pytest.approx(2.0)
     assert out[("A", 13)]["forecast_ambient_pct"] == pytest.approx(54.0)
+    assert out[("B", 1)]["week_start"] == dt.date(2024, 3, 11)
     assert out[("B", 1)]["forecast_ambient_pct"] == 0.0
     assert out[("B", 1)]["history_weeks"] == 4
 
@@ -145,6 +191,7 @@ def test_forecast_covers_every_specialty_for_a_quarter(spark):
     counts = {r["specialty"]: r["n"] for r in out.groupBy("specialty").agg(F.count("*").alias("n")).collect()}
     assert set(counts) == {r["specialty"] for r in weekly.select("specialty").distinct().collect()}
     assert set(counts.values()) == {13}
+    assert out.select("week_start").distinct().count() == 13
     assert out.where("forecast_ambient_pct < 0 OR forecast_ambient_pct > 100").count() == 0
 
 
@@ -159,6 +206,37 @@ def test_adoption_clusters_cover_providers_and_repeat(spark, location):
     assert {r[1] for r in first} <= set(range(4))
 
 
+def made_up_curves(spark, providers: int, seed: int):
+    """Made-up providers of two patterns: steady use at 70 %, and use that falls from 90 % to 10 %."""
+    rng = random.Random(seed)
+    patterns = [[0.7] * 12, [0.9, 0.8, 0.6, 0.4, 0.2] + [0.1] * 7]
+    rows = []
+    for i in range(providers):
+        weeks = 12 if i % 4 else 5  # every fourth one started lately
+        seen = [float(rng.randint(4, 12)) if w < weeks and rng.random() < 0.8 else 0.0 for w in range(12)]
+        seen[0] = 5.0
+        ambient = [float(sum(rng.random() < p for _ in range(int(n)))) for n, p in zip(seen, patterns[i % 2])]
+        rows.append((str(i), seen, ambient))
+    return spark.createDataFrame(rows, "provider_id string, seen array<double>, ambient array<double>")
+
+
+def test_adoption_patterns_are_found_despite_missing_weeks(spark):
+    weights, shares = models.fit_adoption_patterns(made_up_curves(spark, 300, 1), k=2)
+    assert weights == pytest.approx([0.5, 0.5], abs=0.05)
+    assert shares[0] == pytest.approx([0.9, 0.8, 0.6, 0.4, 0.2] + [0.1] * 7, abs=0.08)
+    assert shares[1] == pytest.approx([0.7] * 12, abs=0.08)
+    # providers it has not seen fit the patterns better than one common curve
+    unseen = made_up_curves(spark, 100, 2).toPandas()
+    seen, ambient = np.stack(unseen["seen"]), np.stack(unseen["ambient"])
+    common = (ambient.sum(axis=0) / seen.sum(axis=0))[None, :]
+    fit = np.logaddexp.reduce(models.log_likelihoods(seen, ambient, weights, shares), axis=1).sum()
+    assert fit > models.log_likelihoods(seen, ambient, np.ones(1), common).sum() + 100
+
+
+def test_adoption_clusters_are_empty_without_ambient_use(delayed):
+    assert models.provider_adoption_clusters(delayed).collect() == []
+
+
 @pytest.mark.parametrize("location", ["sf0.01", "odd"])
 def test_chart_review_sample_matches_brute_force(spark, location):
     folder = sf_dir(location)
