@@ -117,7 +117,7 @@ def load_codec(model: bytes) -> Codec:
         by_word = rules.add_dummy_prefix and rules.escape_whitespaces and not inner and not rules.precompiled_charsmap
         by_word = by_word and not rules.remove_extra_whitespaces and "BPE" in type(tokenizer.model).__name__
         # A word after a space is encoded like a text of its own: both begin with the marker.
-        _CODECS[key] = Codec(tokenizer, WordCache(checked, begins, "", MARKER, "<u4", 300_000) if by_word else None, checked)
+        _CODECS[key] = Codec(tokenizer, WordCache(checked, begins, "", MARKER, "<u4", 150_000) if by_word else None, checked)
     return _CODECS[key]
 
 
@@ -143,6 +143,8 @@ def encode_texts(
             if round_trip:
                 columns.append(pa.array([back == text for back, text in zip(codec.decode(ids), texts, strict=True)], pa.bool_()))
             yield pa.RecordBatch.from_arrays(columns, schema.fieldNames())
+        if codec.cache:
+            codec.cache.release()
 
     fields = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("n_tokens", T.LongType())]
     schema = with_id_type(docs, id_col, *fields, *[T.StructField("round_trip", T.BooleanType())] * round_trip)

@@ -37,6 +37,11 @@ class WordCache:
         self.dtype = np.dtype(dtype)
         self._known: dict[str, bytes | None] = {}
 
+    def release(self) -> None:
+        """Forget all parts, and give back memory that a worker would otherwise hold during other jobs."""
+        self._known.clear()
+        pa.default_memory_pool().release_unused()
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of every text."""
         out, at = [], 0
