@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from .plans import adoption, closure, cohort_copy, comparison, components, current_table, event_log, ingest, loads, models
-from .plans import population, quality, reports, requests, restatement, revenue, unlinked_notes, unpaid
+from .plans import adoption, closure, closure_store, cohort_copy, comparison, components, current_table, event_log, ingest, loads, models
+from .plans import population, quality, reports, requests, restatement, revenue, start_effect, unlinked_notes, unpaid
 from .streaming import jobs as streaming
 
 _MODULES = (
     reports, components, adoption, closure, revenue, quality, models, comparison, event_log, requests, restatement, unlinked_notes,
-    population, unpaid,
+    population, start_effect, unpaid,
 )
 _DIRECT = {
     "apply_extract_loads": loads.apply_extract_loads,
@@ -29,6 +29,7 @@ _DIRECT = {
     "publish_report_snapshots": ingest.publish_report_snapshots,
     "current_encounter_table_reports": current_table.current_encounter_table_reports,
     "incremental_ambient_encounters": ingest.incremental_ambient_encounters,
+    "refresh_daily_closure": closure_store.refresh_daily_closure,
     "streaming_ambient_detection": streaming.streaming_ambient_detection,
     "streaming_daily_adoption": streaming.streaming_daily_adoption,
     "streaming_transaction_rvu_totals": streaming.streaming_transaction_rvu_totals,
