@@ -39,6 +39,10 @@ _KNOWN = re.compile(rf"(?<![A-Za-z0-9])({_UUID.pattern}|{'|'.join(f'[0-9A-Fa-f]{
 #: The least length of a random string.
 _LEAST = 20
 _PART = re.compile(rf"[A-Za-z0-9]{{{_LEAST},}}")
+#: Short parts of names and paths that mix letters and digits: ``v2``, ``A7``, ``final2b``, ``Http2Client``.
+_WORD = "(?:[A-Z]?[a-z]+|[A-Z]+)"
+_MIXED = re.compile(rf"(?=.{{1,12}}\Z)[0-9]*{_WORD}?[0-9]*{_WORD}?")
+_TIME = re.compile("[0-9]{8}T[0-9]{4,6}Z?")
 #: Splits text for a byte-pair vocabulary stored as ranks.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -49,17 +53,31 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def _readable(text: str) -> bool:
-    """Whether all parts of a joined name are words or numbers, as in ``order_line_2024``."""
-    parts = re.split(r"[_/=+-]+", text)
-    return len(parts) > 1 and all(part.isalpha() or part.isdigit() or not part for part in parts)
+def _readable(text: str, encode, most_chars_per_token: float) -> bool:
+    """Whether all parts of a joined name are words or numbers, as in ``order_line_2024``.
+
+    Up to half of the name may be short mixes of both, as in ``order_line_v2``, if numbers fill the
+    other half or its words tokenize better than random letters.
+    """
+    if not re.search("[_/=+-]", text):
+        return False
+    parts = [part for part in re.split("[_/=+-]+", text) if part]
+    words = [part for part in parts if part.isalpha()]
+    mixed = [part for part in parts if not (part.isalpha() or part.isdigit() or _TIME.fullmatch(part))]
+    if not mixed:
+        return True
+    if not all(map(_MIXED.fullmatch, mixed)) or 2 * sum(map(len, mixed)) > len(text):
+        return False
+    if 2 * sum(len(part) for part in parts if part.isdigit()) >= len(text):
+        return True
+    return sum(map(len, words)) > most_chars_per_token * sum(len(encode(word)) for word in words)
 
 
 def is_random(text: str, encode, most_chars_per_token: float) -> bool:
     """Whether a string is neither a known digest nor an identifier, and tokenizes like random characters."""
     if text.isalpha() or not re.search("[A-Za-z]", text) or not re.search("[0-9]", text):
         return False
-    if _UUID.fullmatch(text) or (len(text) in _DIGEST_LENGTHS and _DIGEST.fullmatch(text)) or _readable(text):
+    if _UUID.fullmatch(text) or (len(text) in _DIGEST_LENGTHS and _DIGEST.fullmatch(text)) or _readable(text, encode, most_chars_per_token):
         return False
     return len(text) / len(encode(text)) <= most_chars_per_token
 
@@ -72,7 +90,7 @@ def random_stretches(text: str, encode, most_chars_per_token: float) -> list[tup
     """
     if is_random(text, encode, most_chars_per_token):
         return [(0, len(text))]
-    if len(text) == _LEAST or text.isalpha() or _readable(text):
+    if len(text) == _LEAST or text.isalpha() or _readable(text, encode, most_chars_per_token):
         return []
     found, start = [], 0
     for known in [*_KNOWN.finditer(text), None]:

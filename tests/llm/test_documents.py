@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from ambientlens.llm import fingerprints, jobs, secret_scan, sentencepiece_codec, sharding, token_files
@@ -39,6 +40,30 @@ def test_secrets_by_kind(docs):
     assert not any("order_line" in value or (kind == "random" and value == "0a" * 32) for kind, value in got)
 
 
+@pytest.fixture(scope="module")
+def encode():
+    ranks = secret_scan.load_ranks(jobs.vocabulary("byte_bpe_50k.tiktoken"))
+    return tiktoken.Encoding("ranks", pat_str=secret_scan._SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
+def test_ordinary_identifiers_are_not_random(encode):
+    names = """order-20240115-000123-A7 com/example/app/v2/UserAccountService src/main/java/com/example/api3/Http2Client
+        20240115T103030Z_export_file_v3_final2b backup_2024-01-15T10_daily_v12 invoice/2024/Q3/INV-0012345-B2
+        node_modules/react-dom/dist18/index2 python3_requests_cache_v2 projects/region-us-east-1b/instance-0042
+        SKU-99812-XL2-2024-000017 3f2b8c1e-9d4a-4c6b-8e7f-0a1b2c3d4e5f""".split()
+    assert {name: found for name in names if (found := secret_scan.random_stretches(name, encode, 2.2))} == {}
+
+
+def test_random_strings_with_separators_are_still_found(encode):
+    # Made-up random strings: none of them ever gave access to anything.
+    draw = random.Random(11)
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"
+    secrets = ["".join(draw.choices(signs, k=32)) for _ in range(2000)]
+    secrets += ["-".join("".join(draw.choices(signs[:26] + signs[52:62], k=5)) for _ in range(5)) for _ in range(2000)]  # as licence keys
+    found = sum(bool(secret_scan.random_stretches(secret, encode, 2.2)) for secret in secrets)
+    assert found >= 0.99 * len(secrets)
+
+
 def test_readable_names_do_not_hide_random_strings(docs):
     # Made-up random strings: none of them ever gave access to anything.
     draw = random.Random(5)
