@@ -7,7 +7,9 @@ Collections repeat most words, and looking a part up is far cheaper than encodin
 
 from __future__ import annotations
 
+import ctypes
 import itertools
+import sys
 from array import array
 from collections.abc import Callable, Iterator
 
@@ -41,6 +43,8 @@ class WordCache:
         """Forget all parts, and give back memory that a worker would otherwise hold during other jobs."""
         self._known.clear()
         pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)  # else the C library keeps what lies between blocks still in use
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of every text."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambientlens.llm import compression_quality, decontaminate, jaccard_join, jobs, line_dedup, sentencepiece_codec
+from ambientlens.llm.arrow_batches import small_batches
 from ambientlens.session import work_dir
 
 
@@ -39,8 +40,14 @@ def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, location:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """The SentencePiece ids of every document that is left."""
-    return sentencepiece_codec.encode_texts(docs, jobs.vocabulary("piece_bpe_32k.model"), round_trip=True)
+    """The SentencePiece ids of every document that is left.
+
+    They are stored at once, because the limit on batches holds only for jobs that run inside it.
+    """
+    folder = work_dir(spark, "encoded_documents")
+    with small_batches(spark, "2m"):
+        sentencepiece_codec.encode_texts(docs, jobs.vocabulary("piece_bpe_32k.model"), round_trip=True).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 STAGES = [
